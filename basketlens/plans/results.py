@@ -33,6 +33,9 @@ from basketlens.functions.bands import (
 from basketlens.functions.numeric import exact_mean, pct_change, pct_change_double, round_half_up
 from basketlens.operators.aggregate import period_pivot
 from basketlens.operators.window import with_previous
+from basketlens.plans import sql_text as q
+from basketlens.plans.primary import PRIMARY_SQL
+from basketlens.plans.secondary import SECONDARY_SQL
 from basketlens.settings import (
     BREAD_CODE,
     FIRST_YEAR,
@@ -290,3 +293,181 @@ def gdp_comovement(
         "wage_growth_when_gdp_fast",
         "price_growth_when_gdp_fast",
     )
+
+
+# -- reference SQL (DuckDB over the raw tables) -------------------------------
+# The texts below state the results in SQL; tests compare the jobs with them.
+
+
+def wage_change_sql(first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR, primary_sql: str = PRIMARY_SQL) -> str:
+    body = f"""
+WITH m AS (
+    SELECT year, industry_name, {q.mean('avg_wage')} AS wage
+    FROM primary_rows
+    WHERE year IN ({first_year}, {last_year}) AND avg_wage IS NOT NULL AND avg_wage > 0
+      AND industry_name IS NOT NULL
+    GROUP BY year, industry_name
+), v AS (
+    SELECT industry_name,
+           max(CASE WHEN year = {first_year} THEN wage END) AS w0,
+           max(CASE WHEN year = {last_year} THEN wage END) AS w1
+    FROM m GROUP BY industry_name
+    HAVING max(CASE WHEN year = {first_year} THEN wage END) IS NOT NULL
+       AND max(CASE WHEN year = {last_year} THEN wage END) IS NOT NULL
+)
+SELECT industry_name, {q.rnd('w0', 0)} AS wage_first, {q.rnd('w1', 0)} AS wage_last,
+       {q.rnd('w1 - w0', 0)} AS change_abs, {q.rnd(q.pct('w1', 'w0'), 2)} AS change_pct,
+       {q.band(q.pct('w1', 'w0'), WAGE_TREND, WAGE_TREND_DEFAULT)} AS trend
+FROM v
+"""
+    return q.over_stages(body, primary_sql)
+
+
+def power_change_sql(foods=(MILK_CODE, BREAD_CODE), first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> str:
+    food_filter = "" if foods is None else f"food_code IN ({', '.join(str(f) for f in foods)}) AND "
+    body = f"""
+WITH m AS (
+    SELECT food_code, food_name, year, {q.mean('purchasing_power')} AS k
+    FROM primary_rows
+    WHERE {food_filter}year IN ({first_year}, {last_year})
+      AND purchasing_power IS NOT NULL AND purchasing_power > 0
+    GROUP BY food_code, food_name, year
+), v AS (
+    SELECT food_code, food_name,
+           max(CASE WHEN year = {first_year} THEN k END) AS k0,
+           max(CASE WHEN year = {last_year} THEN k END) AS k1
+    FROM m GROUP BY food_code, food_name
+)
+SELECT food_code, food_name, {q.rnd('k0', 2)} AS power_first, {q.rnd('k1', 2)} AS power_last,
+       {q.rnd('k1 - k0', 2)} AS change, {q.rnd(q.pct('k1', 'k0'), 2)} AS change_pct,
+       {q.band(q.pct('k1', 'k0'), POWER_TREND, POWER_TREND_DEFAULT)} AS trend
+FROM v WHERE k0 IS NOT NULL AND k1 IS NOT NULL
+"""
+    return q.over_stages(body, PRIMARY_SQL)
+
+
+def endpoints_sql(foods=(MILK_CODE, BREAD_CODE), first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> str:
+    body = f"""
+SELECT food_code, food_name, year::INTEGER AS year,
+       {q.rnd(q.mean('price'), 2)} AS mean_price, {q.rnd(q.mean('purchasing_power'), 2)} AS mean_power
+FROM primary_rows
+WHERE food_code IN ({', '.join(str(f) for f in foods)}) AND year IN ({first_year}, {last_year})
+  AND price IS NOT NULL AND price > 0 AND purchasing_power IS NOT NULL AND purchasing_power > 0
+GROUP BY food_code, food_name, year
+"""
+    return q.over_stages(body, PRIMARY_SQL)
+
+
+def inflation_sql(
+    first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR, min_changes: int = MIN_INFLATION_CHANGES
+) -> str:
+    body = f"""
+WITH m AS (
+    SELECT food_code, food_name, year, {q.mean('price')} AS mp
+    FROM primary_rows
+    WHERE price IS NOT NULL AND price > 0 AND year BETWEEN {first_year} AND {last_year}
+    GROUP BY food_code, food_name, year
+), l AS (
+    SELECT *, lag(mp) OVER (PARTITION BY food_code ORDER BY year) AS prev FROM m
+), c AS (
+    SELECT food_code, food_name, {q.rnd(q.pct('mp', 'prev'), 2)} AS ch
+    FROM l WHERE prev IS NOT NULL
+)
+SELECT food_code, food_name, count(ch) AS n_changes,
+       {q.rnd(q.mean('ch'), 2)} AS mean_change,
+       min(ch)::DECIMAL(18,2) AS min_change, max(ch)::DECIMAL(18,2) AS max_change,
+       {q.rnd('stddev_samp(ch::DOUBLE)', 2)} AS volatility,
+       {q.band(q.mean('ch'), INFLATION_BAND, INFLATION_BAND_DEFAULT)} AS band
+FROM c WHERE ch IS NOT NULL
+GROUP BY food_code, food_name
+HAVING count(ch) >= {min_changes}
+"""
+    return q.over_stages(body, PRIMARY_SQL)
+
+
+def _yearly_means_cte(first_year: int, last_year: int, positive_only: bool = True) -> str:
+    positive = " AND price IS NOT NULL AND price > 0 AND avg_wage IS NOT NULL AND avg_wage > 0" if positive_only else ""
+    return f"""y AS (
+    SELECT year, {q.mean('price')} AS mp, {q.mean('avg_wage')} AS mw
+    FROM primary_rows
+    WHERE year BETWEEN {first_year} AND {last_year}{positive}
+    GROUP BY year
+)"""
+
+
+def growth_gap_sql(first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> str:
+    gap = f"({q.pct('mp', 'pp')}) - ({q.pct('mw', 'pw')})"
+    body = f"""
+WITH {_yearly_means_cte(first_year, last_year)},
+l AS (SELECT *, lag(mp) OVER (ORDER BY year) AS pp, lag(mw) OVER (ORDER BY year) AS pw FROM y)
+SELECT year::INTEGER AS year, {q.rnd('mp', 2)} AS mean_price, {q.rnd('mw', 2)} AS mean_wage,
+       {q.rnd(q.pct('mp', 'pp'), 2)} AS price_growth, {q.rnd(q.pct('mw', 'pw'), 2)} AS wage_growth,
+       {q.rnd(gap, 2)} AS gap,
+       {q.band(gap, LIVING_STANDARD_BAND, LIVING_STANDARD_DEFAULT)} AS band
+FROM l WHERE pp IS NOT NULL AND pw IS NOT NULL
+"""
+    return q.over_stages(body, PRIMARY_SQL)
+
+
+def gdp_growth_sql(country_sql: str = f"'{HOME_COUNTRY}'", first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> str:
+    body = f"""
+WITH h AS (
+    SELECT year, gdp, lag(gdp) OVER (ORDER BY year, gdp) AS prev
+    FROM secondary_rows WHERE country = {country_sql}
+), {_yearly_means_cte(first_year, last_year)},
+j AS (
+    SELECT y.year, y.mp, y.mw, h.gdp, {q.pct('h.gdp', 'h.prev')} AS gg
+    FROM y JOIN h ON y.year = h.year
+), l AS (
+    SELECT *, lag(mw) OVER (ORDER BY year, gdp) AS pw, lag(mp) OVER (ORDER BY year, gdp) AS pp FROM j
+)
+SELECT year::INTEGER AS year, {q.rnd('gdp', 0)} AS gdp, {q.rnd('mw', 2)} AS mean_wage,
+       {q.rnd('mp', 2)} AS mean_price, {q.rnd('gg', 2)} AS gdp_growth,
+       {q.rnd(q.pct('mw', 'pw'), 2)} AS wage_growth, {q.rnd(q.pct('mp', 'pp'), 2)} AS price_growth
+FROM l
+"""
+    return q.over_stages(body, PRIMARY_SQL, SECONDARY_SQL)
+
+
+def comovement_sql(threshold: float = STRONG_GDP_GROWTH, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> str:
+    t = threshold
+    body = f"""
+WITH {_yearly_means_cte(first_year, last_year, positive_only=False)},
+h AS (SELECT year, gdp FROM secondary_rows WHERE country = '{HOME_COUNTRY}'),
+j AS (
+    SELECT y.year, h.gdp, y.mw, y.mp,
+           lag(h.gdp) OVER (ORDER BY y.year, h.gdp) AS pg,
+           lag(y.mw) OVER (ORDER BY y.year, h.gdp) AS pw,
+           lag(y.mp) OVER (ORDER BY y.year, h.gdp) AS pp
+    FROM y JOIN h ON y.year = h.year
+), k AS (
+    SELECT {q.pct('gdp', 'pg')} AS g, {q.pct('mw', 'pw')} AS w, {q.pct('mp', 'pp')} AS p FROM j
+), c AS (SELECT * FROM k WHERE g IS NOT NULL AND w IS NOT NULL AND p IS NOT NULL)
+SELECT '{COMOVEMENT_LABEL}' AS label, count(*) AS n_years,
+       {q.rnd('avg(g)', 2)} AS mean_gdp_growth, {q.rnd('avg(w)', 2)} AS mean_wage_growth,
+       {q.rnd('avg(p)', 2)} AS mean_price_growth,
+       count(CASE WHEN g > {t} THEN 1 END) AS n_gdp_fast,
+       count(CASE WHEN g > {t} AND w > {t} THEN 1 END) AS n_wage_and_gdp,
+       count(CASE WHEN g > {t} AND p > {t} THEN 1 END) AS n_price_and_gdp,
+       {q.rnd(f'avg(CASE WHEN g > {t} THEN w END)', 2)} AS wage_growth_when_gdp_fast,
+       {q.rnd(f'avg(CASE WHEN g > {t} THEN p END)', 2)} AS price_growth_when_gdp_fast
+FROM c
+"""
+    return q.over_stages(body, PRIMARY_SQL, SECONDARY_SQL)
+
+
+# Reference SQL of each result, named for what it computes.
+WAGE_CHANGE_SQL = wage_change_sql()
+WAGE_CHANGE_2008_2016_SQL = wage_change_sql(2008, 2016)
+MILK_BREAD_POWER_CHANGE_SQL = power_change_sql()
+ALL_FOODS_POWER_CHANGE_SQL = power_change_sql(None)
+MILK_BREAD_ENDPOINTS_SQL = endpoints_sql()
+FOOD_INFLATION_SQL = inflation_sql()
+FOOD_INFLATION_2008_2016_SQL = inflation_sql(2008, 2016, 4)
+PRICE_WAGE_GROWTH_GAP_SQL = growth_gap_sql()
+HOME_GDP_WAGE_PRICE_GROWTH_SQL = gdp_growth_sql()
+FIRST_COUNTRY_GDP_WAGE_PRICE_GROWTH_SQL = gdp_growth_sql(
+    "(SELECT min(country) FROM secondary_rows)"
+)
+GDP_COMOVEMENT_SQL = comovement_sql()
+GDP_COMOVEMENT_THRESHOLD_3_SQL = comovement_sql(3)
