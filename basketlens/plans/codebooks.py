@@ -15,3 +15,10 @@ BRANCH_LABEL = "INDUSTRY_BRANCH"
 VALUE_TYPE_LABEL = "VALUE_TYPE"
 UNIT_LABEL = "UNIT"
 FOOD_CATEGORY_LABEL = "FOOD_CATEGORY"
+
+
+# Reference SQL (DuckDB over the raw tables) of the listings.
+BRANCH_LISTING_SQL = f"SELECT '{BRANCH_LABEL}' AS label, code, name FROM payroll_branch"
+VALUE_TYPE_LISTING_SQL = f"SELECT '{VALUE_TYPE_LABEL}' AS label, code, name FROM payroll_value_type"
+UNIT_LISTING_SQL = f"SELECT '{UNIT_LABEL}' AS label, code, name FROM payroll_unit"
+FOOD_CATEGORY_LISTING_SQL = f"SELECT '{FOOD_CATEGORY_LABEL}' AS label, code, name, price_unit FROM price_category"

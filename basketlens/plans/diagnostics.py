@@ -22,6 +22,7 @@ from basketlens.operators.profile import pct_of
 from basketlens.operators.quality import duplicate_keys, first_failing_rule
 from basketlens.plans.primary import price_groups, wage_groups
 from basketlens.settings import PrimaryParams
+from basketlens.sources.schemas import RAW_SCHEMAS
 
 
 def _branch_known(payroll: DataFrame, branches: DataFrame) -> DataFrame:
@@ -353,3 +354,154 @@ def price_distinct_counts_approx(price: DataFrame, lg_config_k: int = 14) -> Dat
         F.col("n_foods").cast("long"),
         F.col("n_regions").cast("long"),
     )
+
+
+# -- reference SQL (DuckDB over the raw tables) -------------------------------
+
+_UTC_YEAR = "year(date_from AT TIME ZONE 'UTC')"
+_WAGE_ROW_OK = (
+    "value_type_code = 5958 AND unit_code = 200 AND calculation_code = 200 "
+    "AND payroll_year BETWEEN 2006 AND 2018 AND value IS NOT NULL AND value > 0 "
+    "AND industry_branch_code IS NOT NULL"
+)
+_PRICE_ROW_OK = f"{_UTC_YEAR} BETWEEN 2006 AND 2018 AND value IS NOT NULL AND value > 0"
+
+RAW_YEAR_COVERAGE_SQL = f"""
+WITH pay AS (
+    SELECT payroll_year AS year, count(*) AS payroll_rows,
+           count(CASE WHEN {_WAGE_ROW_OK}
+                       AND rtrim(industry_branch_code) IN (SELECT code FROM payroll_branch) THEN 1 END) AS payroll_kept
+    FROM payroll GROUP BY payroll_year
+), pr AS (
+    SELECT {_UTC_YEAR} AS year, count(*) AS price_rows,
+           count(CASE WHEN {_PRICE_ROW_OK}
+                       AND category_code IN (SELECT code FROM price_category) THEN 1 END) AS price_kept
+    FROM price GROUP BY {_UTC_YEAR}
+)
+SELECT coalesce(pay.year, pr.year)::INTEGER AS year,
+       coalesce(payroll_rows, 0) AS payroll_rows, coalesce(price_rows, 0) AS price_rows,
+       coalesce(payroll_kept, 0) AS payroll_kept, coalesce(price_kept, 0) AS price_kept
+FROM pay FULL JOIN pr ON pay.year = pr.year
+"""
+
+RAW_NULL_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows, "
+    f"count({column}) AS n_values, "
+    f"CASE WHEN count(*) > 0 THEN round((count({column}) * 100.0 / count(*))::DECIMAL(38,10), 1)::DECIMAL(18,1) END AS pct "
+    f"FROM {table}"
+    for table in ("payroll", "price", "countries", "economies")
+    for column in RAW_SCHEMAS[table].fieldNames()
+)
+
+SUPPORT_SHORTFALLS_SQL = f"""
+SELECT 'WAGE' AS side, rtrim(industry_branch_code) AS code, payroll_year::INTEGER AS year, count(*) AS n_rows
+FROM payroll
+WHERE {_WAGE_ROW_OK} AND rtrim(industry_branch_code) IN (SELECT code FROM payroll_branch)
+GROUP BY rtrim(industry_branch_code), payroll_year HAVING count(*) < 2
+UNION ALL
+SELECT 'PRICE' AS side, category_code::VARCHAR AS code, {_UTC_YEAR}::INTEGER AS year, count(*) AS n_rows
+FROM price
+WHERE {_PRICE_ROW_OK} AND category_code IN (SELECT code FROM price_category)
+GROUP BY category_code, {_UTC_YEAR} HAVING count(*) < 3
+"""
+
+PAYROLL_CODE_COMBINATIONS_SQL = """
+SELECT p.value_type_code, p.unit_code, p.calculation_code,
+       vt.name AS value_type_name, u.name AS unit_name, c.name AS calculation_name,
+       count(*) AS n_rows, count(p.value) AS n_values
+FROM payroll p
+LEFT JOIN payroll_value_type vt ON p.value_type_code = vt.code
+LEFT JOIN payroll_unit u ON p.unit_code = u.code
+LEFT JOIN payroll_calculation c ON p.calculation_code = c.code
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+ECONOMIES_DUPLICATE_KEYS_SQL = """
+WITH versions AS (
+    SELECT country, year, gdp, population, gini, taxes, count(*) AS n
+    FROM economies GROUP BY ALL
+)
+SELECT country, year::INTEGER AS year, sum(n)::BIGINT AS n_rows, count(*) AS n_versions
+FROM versions GROUP BY country, year HAVING sum(n) > 1
+"""
+
+PRICE_DUPLICATE_IDS_SQL = "SELECT id, count(*) AS n_rows FROM price GROUP BY id HAVING count(*) > 1"
+
+PAYROLL_REPEATED_OBSERVATIONS_SQL = """
+SELECT value, value_type_code, unit_code, calculation_code, industry_branch_code, payroll_year, payroll_quarter,
+       count(*) AS n_rows, min(id) AS min_id
+FROM payroll GROUP BY ALL HAVING count(*) > 1
+"""
+
+PAYROLL_REJECTS_SQL = """
+SELECT id, CASE
+    WHEN value_type_code <> 5958 THEN 'VALUE_TYPE'
+    WHEN unit_code <> 200 THEN 'UNIT'
+    WHEN calculation_code <> 200 THEN 'CALCULATION'
+    WHEN payroll_year NOT BETWEEN 2006 AND 2018 THEN 'YEAR'
+    WHEN value IS NULL THEN 'VALUE_NULL'
+    WHEN value <= 0 THEN 'VALUE_NOT_POSITIVE'
+    WHEN industry_branch_code IS NULL THEN 'BRANCH_NULL'
+    WHEN rtrim(industry_branch_code) NOT IN (SELECT code FROM payroll_branch) THEN 'BRANCH_UNKNOWN'
+  END AS reason
+FROM payroll
+WHERE reason IS NOT NULL
+"""
+
+PRICE_REJECTS_SQL = f"""
+SELECT id, CASE
+    WHEN {_UTC_YEAR} NOT BETWEEN 2006 AND 2018 THEN 'YEAR'
+    WHEN value IS NULL THEN 'VALUE_NULL'
+    WHEN value <= 0 THEN 'VALUE_NOT_POSITIVE'
+    WHEN category_code NOT IN (SELECT code FROM price_category) THEN 'CATEGORY_UNKNOWN'
+  END AS reason
+FROM price
+WHERE reason IS NOT NULL
+"""
+
+UNKNOWN_CODES_SQL = """
+SELECT 'industry_branch_code' AS "column", rtrim(industry_branch_code) AS code, count(*) AS n_rows
+FROM payroll WHERE industry_branch_code IS NOT NULL
+  AND rtrim(industry_branch_code) NOT IN (SELECT code FROM payroll_branch)
+GROUP BY 2
+UNION ALL
+SELECT 'unit_code', unit_code::VARCHAR, count(*) FROM payroll
+WHERE unit_code IS NOT NULL AND unit_code NOT IN (SELECT code FROM payroll_unit) GROUP BY 2
+UNION ALL
+SELECT 'value_type_code', value_type_code::VARCHAR, count(*) FROM payroll
+WHERE value_type_code IS NOT NULL AND value_type_code NOT IN (SELECT code FROM payroll_value_type) GROUP BY 2
+UNION ALL
+SELECT 'calculation_code', calculation_code::VARCHAR, count(*) FROM payroll
+WHERE calculation_code IS NOT NULL AND calculation_code NOT IN (SELECT code FROM payroll_calculation) GROUP BY 2
+UNION ALL
+SELECT 'category_code', category_code::VARCHAR, count(*) FROM price
+WHERE category_code IS NOT NULL AND category_code NOT IN (SELECT code FROM price_category) GROUP BY 2
+"""
+
+BRANCH_CODE_VARIANTS_SQL = """
+SELECT industry_branch_code AS stored_code, rtrim(industry_branch_code) AS code, count(*) AS n_rows
+FROM payroll
+WHERE industry_branch_code IS NOT NULL AND industry_branch_code <> rtrim(industry_branch_code)
+GROUP BY 1, 2
+"""
+
+UNMATCHED_ECONOMY_COUNTRIES_SQL = """
+SELECT country, count(*) AS n_rows, min(year)::INTEGER AS first_year, max(year)::INTEGER AS last_year
+FROM economies
+WHERE country NOT IN (SELECT country FROM countries)
+GROUP BY country
+"""
+
+COUNTRY_YEAR_GAPS_SQL = """
+SELECT country, min(year)::INTEGER AS first_year, max(year)::INTEGER AS last_year,
+       count(DISTINCT year) AS n_years,
+       (max(year) - min(year) + 1 - count(DISTINCT year))::BIGINT AS n_missing,
+       count(*) AS n_rows, count(CASE WHEN gdp IS NOT NULL AND gdp > 0 THEN 1 END) AS n_gdp
+FROM economies GROUP BY country
+"""
+
+PRICE_YEAR_BOUNDARY_ROWS_SQL = f"""
+SELECT id, {_UTC_YEAR}::INTEGER AS utc_year, year(date_from AT TIME ZONE 'Europe/Prague')::INTEGER AS local_year
+FROM price
+WHERE {_UTC_YEAR} <> year(date_from AT TIME ZONE 'Europe/Prague')
+"""

@@ -15,7 +15,10 @@ from basketlens.functions.numeric import exact_mean, pct_change, pct_change_doub
 from basketlens.operators.profile import approx_table_profile, null_coverage, table_profile
 from basketlens.operators.ranking import top_k
 from basketlens.operators.window import with_previous
+from basketlens.plans import sql_text as q
+from basketlens.plans.primary import PRIMARY_SQL
 from basketlens.plans.results import food_price_changes, industry_year_wages
+from basketlens.plans.secondary import SECONDARY_SQL
 from basketlens.settings import FIRST_YEAR, LAST_YEAR
 
 PRIMARY_LABEL = "HLAVNÍ TABULKA"
@@ -288,3 +291,180 @@ def secondary_duplicate_country_years(secondary: DataFrame) -> DataFrame:
     return agg.where(F.col("n_rows") > 1).select(
         "country", F.col("year").cast("int"), "n_rows", "min_gdp", "max_gdp"
     )
+
+
+# -- reference SQL (DuckDB over the raw tables) -------------------------------
+
+PRIMARY_PROFILE_SQL = q.over_stages(f"""
+SELECT '{PRIMARY_LABEL}' AS label, count(*) AS n_rows, count(DISTINCT year) AS n_years,
+       count(DISTINCT industry_name) AS n_industries, count(DISTINCT food_name) AS n_foods,
+       count(CASE WHEN purchasing_power IS NULL THEN 1 END) AS n_no_power,
+       count(CASE WHEN avg_wage <= 0 THEN 1 END) AS n_bad_wage,
+       count(CASE WHEN price <= 0 THEN 1 END) AS n_bad_price
+FROM primary_rows
+""", PRIMARY_SQL)
+
+SECONDARY_PROFILE_SQL = q.over_stages(f"""
+SELECT '{SECONDARY_LABEL}' AS label, count(*) AS n_rows, count(DISTINCT year) AS n_years,
+       count(DISTINCT country) AS n_countries, count(DISTINCT region) AS n_regions,
+       count(CASE WHEN gdp_per_capita IS NULL THEN 1 END) AS n_no_gdp_per_capita,
+       count(CASE WHEN gdp <= 0 THEN 1 END) AS n_bad_gdp
+FROM secondary_rows
+""", secondary_sql=SECONDARY_SQL)
+
+
+def _pct_sql(part: str, whole: str) -> str:
+    return f"CASE WHEN {whole} > 0 THEN {q.rnd(f'{part} * 100.0 / {whole}', 1)} END"
+
+
+SECONDARY_NULL_COVERAGE_SQL = q.over_stages(f"""
+SELECT count(*) AS n_rows, count(gini) AS n_gini, count(taxes) AS n_taxes,
+       {_pct_sql('count(gini)', 'count(*)')} AS pct_gini,
+       {_pct_sql('count(taxes)', 'count(*)')} AS pct_taxes
+FROM secondary_rows
+""", secondary_sql=SECONDARY_SQL)
+
+SECONDARY_COVERAGE_BY_COUNTRY_SQL = q.over_stages(f"""
+SELECT country, count(*) AS n_rows, count(gini) AS n_gini, count(taxes) AS n_taxes,
+       {_pct_sql('count(gini)', 'count(*)')} AS pct_gini,
+       {_pct_sql('count(taxes)', 'count(*)')} AS pct_taxes
+FROM secondary_rows GROUP BY country
+""", secondary_sql=SECONDARY_SQL)
+
+GINI_COVERAGE_BY_COUNTRY_SQL = q.over_stages(f"""
+SELECT country, count(*) AS n_rows, count(gini) AS n_gini,
+       CASE WHEN count(gini) = count(*) THEN '{GINI_COMPLETE}'
+            WHEN count(gini) > count(*) * 0.5 THEN '{GINI_PARTIAL}'
+            ELSE '{GINI_SPARSE}' END AS completeness
+FROM secondary_rows GROUP BY country
+""", secondary_sql=SECONDARY_SQL)
+
+YEAR_COVERAGE_SQL = q.over_stages("""
+SELECT h.year::INTEGER AS year, h.n_primary, coalesce(d.n_secondary, 0) AS n_secondary
+FROM (SELECT year, count(*) AS n_primary FROM primary_rows GROUP BY year) h
+LEFT JOIN (SELECT year, count(*) AS n_secondary FROM secondary_rows GROUP BY year) d ON h.year = d.year
+""", PRIMARY_SQL, SECONDARY_SQL)
+
+
+def _top_industries_sql(year_filter: str, partition: str, k: int = 5) -> str:
+    year_col = "year::INTEGER AS year, " if partition else ""
+    part = f"PARTITION BY {partition} " if partition else ""
+    return q.over_stages(f"""
+WITH m AS (
+    SELECT year, industry_name, {q.mean('avg_wage')} AS mean
+    FROM primary_rows {year_filter} GROUP BY year, industry_name
+), r AS (
+    SELECT *, row_number() OVER ({part}ORDER BY mean DESC, industry_name) AS rnk FROM m
+)
+SELECT {year_col}rnk::INTEGER AS rank, industry_name, {q.rnd('mean', 2)} AS mean_wage
+FROM r WHERE rnk <= {k}
+""", PRIMARY_SQL)
+
+
+def _top_foods_sql(year_filter: str, partition: str, k: int = 5) -> str:
+    year_col = "year::INTEGER AS year, " if partition else ""
+    part = f"PARTITION BY {partition} " if partition else ""
+    return q.over_stages(f"""
+WITH m AS (
+    SELECT year, food_name, price_unit, {q.mean('price')} AS mean
+    FROM primary_rows {year_filter} GROUP BY year, food_name, price_unit
+), r AS (
+    SELECT *, row_number() OVER ({part}ORDER BY mean DESC, food_name, price_unit) AS rnk FROM m
+)
+SELECT {year_col}rnk::INTEGER AS rank, food_name, price_unit, {q.rnd('mean', 2)} AS mean_price
+FROM r WHERE rnk <= {k}
+""", PRIMARY_SQL)
+
+
+TOP_INDUSTRIES_LAST_YEAR_SQL = _top_industries_sql(f"WHERE year = {LAST_YEAR}", "")
+TOP_FOODS_LAST_YEAR_SQL = _top_foods_sql(f"WHERE year = {LAST_YEAR}", "")
+TOP_INDUSTRIES_EVERY_YEAR_SQL = _top_industries_sql("", "year")
+TOP_FOODS_EVERY_YEAR_SQL = _top_foods_sql("", "year")
+
+FOOD_PRICE_YOY_SQL = q.over_stages(f"""
+WITH m AS (
+    SELECT food_code, food_name, year, {q.mean('price')} AS mp
+    FROM primary_rows
+    WHERE price IS NOT NULL AND price > 0 AND year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}
+    GROUP BY food_code, food_name, year
+), l AS (
+    SELECT *, lag(year) OVER (PARTITION BY food_code ORDER BY year) AS prev_year,
+              lag(mp) OVER (PARTITION BY food_code ORDER BY year) AS prev
+    FROM m
+)
+SELECT food_code, food_name, year::INTEGER AS year, {q.rnd('mp', 2)} AS mean_price,
+       prev_year::INTEGER AS prev_year, {q.rnd(q.pct('mp', 'prev'), 2)} AS change_pct
+FROM l
+""", PRIMARY_SQL)
+
+WAGE_YOY_SQL = q.over_stages(f"""
+WITH m AS (
+    SELECT industry_name, year, {q.mean('avg_wage')} AS w
+    FROM primary_rows
+    WHERE avg_wage IS NOT NULL AND avg_wage > 0 AND industry_name IS NOT NULL
+    GROUP BY industry_name, year
+), l AS (
+    SELECT *, lag(year) OVER (PARTITION BY industry_name ORDER BY year) AS prev_year,
+              lag(w) OVER (PARTITION BY industry_name ORDER BY year) AS prev
+    FROM m
+)
+SELECT industry_name, year::INTEGER AS year, {q.rnd('w', 2)} AS wage, prev_year::INTEGER AS prev_year,
+       {q.rnd(q.pct('w', 'prev'), 2)} AS change_pct
+FROM l
+""", PRIMARY_SQL)
+
+PURCHASING_POWER_SERIES_SQL = q.over_stages(f"""
+SELECT food_code, food_name, year::INTEGER AS year, count(*) AS n_industries,
+       {q.rnd(q.mean('purchasing_power'), 2)} AS mean_power,
+       min(purchasing_power) AS min_power, max(purchasing_power) AS max_power
+FROM primary_rows
+WHERE purchasing_power IS NOT NULL AND purchasing_power > 0
+GROUP BY food_code, food_name, year
+""", PRIMARY_SQL)
+
+YEARLY_PURCHASING_POWER_SQL = q.over_stages(f"""
+WITH m AS (
+    SELECT year, count(*) AS n_pairs, {q.mean('purchasing_power')} AS k
+    FROM primary_rows WHERE year BETWEEN {FIRST_YEAR} AND {LAST_YEAR} GROUP BY year
+)
+SELECT year::INTEGER AS year, n_pairs, {q.rnd('k', 2)} AS mean_power,
+       {q.rnd(q.pct('k', 'lag(k) OVER (ORDER BY year)'), 2)} AS change_pct
+FROM m
+""", PRIMARY_SQL)
+
+POWER_CHANGE_BY_INDUSTRY_FOOD_SQL = q.over_stages(f"""
+WITH v AS (
+    SELECT industry_name, food_code,
+           max(CASE WHEN year = {FIRST_YEAR} THEN purchasing_power END) AS power_first,
+           max(CASE WHEN year = {LAST_YEAR} THEN purchasing_power END) AS power_last,
+           count(CASE WHEN year = {FIRST_YEAR} THEN 1 END) AS n0,
+           count(CASE WHEN year = {LAST_YEAR} THEN 1 END) AS n1
+    FROM primary_rows WHERE year IN ({FIRST_YEAR}, {LAST_YEAR})
+    GROUP BY industry_name, food_code
+)
+SELECT industry_name, food_code, power_first, power_last,
+       {q.rnd(q.pct('power_last', 'power_first'), 2)} AS change_pct
+FROM v WHERE n0 > 0 AND n1 > 0
+""", PRIMARY_SQL)
+
+GDP_GROWTH_BY_COUNTRY_SQL = q.over_stages(f"""
+WITH single AS (
+    SELECT country, year, min(gdp) AS gdp, min(gdp_per_capita) AS gdp_per_capita
+    FROM secondary_rows GROUP BY country, year HAVING count(*) = 1
+), l AS (
+    SELECT *, lag(gdp) OVER (PARTITION BY country ORDER BY year) AS prev FROM single
+)
+SELECT country, year::INTEGER AS year, gdp, gdp_per_capita, {q.rnd(q.pct('gdp', 'prev'), 2)} AS gdp_growth
+FROM l
+""", secondary_sql=SECONDARY_SQL)
+
+SIZE_CLASS_BY_YEAR_SQL = q.over_stages("""
+SELECT year::INTEGER AS year, size_class, count(DISTINCT country) AS n_countries, count(*) AS n_rows,
+       sum(gdp) AS total_gdp
+FROM secondary_rows GROUP BY year, size_class
+""", secondary_sql=SECONDARY_SQL)
+
+SECONDARY_DUPLICATE_COUNTRY_YEARS_SQL = q.over_stages("""
+SELECT country, year::INTEGER AS year, count(*) AS n_rows, min(gdp) AS min_gdp, max(gdp) AS max_gdp
+FROM secondary_rows GROUP BY country, year HAVING count(*) > 1
+""", secondary_sql=SECONDARY_SQL)
