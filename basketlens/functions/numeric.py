@@ -72,3 +72,15 @@ def pct_change_double(new: Column | str, old: Column | str) -> Column:
     n = _col(new).cast(T.DoubleType())
     o = _col(old).cast(T.DoubleType())
     return F.when(o > 0, (n - o) * F.lit(100.0) / o)
+
+
+def mean_from_parts(total: Column | str, n: Column | str) -> Column:
+    """Exact mean from a stored exact sum and count (same value as ``exact_mean``)."""
+    s = _col(total).cast(T.DecimalType(32, 12))
+    count = _col(n)
+    return F.when(count > 0, s / count.cast(COUNT_DEC))
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Aggregate: exact decimal sum of the values, mergeable across batches."""
+    return F.sum(_col(c).cast(EXACT_INPUT)).cast(T.DecimalType(32, 12))

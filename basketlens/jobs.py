@@ -377,3 +377,12 @@ def price_year_boundary_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def price_distinct_counts_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     return diagnostics.price_distinct_counts_approx(RawTables(spark, raw_dir).price())
+
+
+# -- orchestration ------------------------------------------------------------
+
+def refresh_all_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build both stage tables and all six result tables; row count per table."""
+    from basketlens.plans.refresh import refresh_all
+
+    return refresh_all(spark, RawTables(spark, raw_dir), store_for(spark, raw_dir))
