@@ -12,6 +12,7 @@ import glob
 import math
 import os
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -31,6 +32,10 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
+        return ("t", v.isoformat(sep=" "))
     if isinstance(v, Decimal):
         return ("n", str(v.normalize()) if v != 0 else "0")
     if isinstance(v, int):
