@@ -140,15 +140,14 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(run_dir)
-        written = self.spark.read.parquet(run_dir) if partition_by else None
+        written = self.spark.read.schema(df.schema).parquet(run_dir)
         if partition_by:
             counts = written.groupBy(partition_by).count().collect()
             return [
                 (str(r[partition_by]), path_join(run_dir, f"{partition_by}={r[partition_by]}"), int(r["count"]))
                 for r in counts
             ]
-        n = self.spark.read.schema(df.schema).parquet(run_dir).count()
-        return [(None, run_dir, int(n))]
+        return [(None, run_dir, int(written.count()))]
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None, batch: str | None = None) -> Commit:
         """Replace the whole table with ``df``; atomic for readers."""
