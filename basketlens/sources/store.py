@@ -27,7 +27,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -73,6 +73,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit-log reads of this store object; its own commits keep them current.
+        self._latest: dict[str, Commit | None] = {}
+        self._batches: dict[str, set[str]] = {}
 
     # -- layout -----------------------------------------------------------
     def table_dir(self, name: str) -> str:
@@ -88,31 +91,47 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def latest(self, name: str) -> Commit | None:
-        """The newest committed version, or None for a table never written."""
+    def _load(self, name: str) -> None:
         log = self._log(name)
         if log is None:
-            return None
-        top = log.agg(F.max("version").alias("v")).first()
-        if top is None or top.v is None:
-            return None
-        rows = log.where(F.col("version") == top.v).collect()
-        schema = T.StructType.fromJson(json.loads(rows[0].schema_json))
-        return Commit(int(top.v), rows, schema, rows[0].partition_by)
+            self._latest[name], self._batches[name] = None, set()
+            return
+        ranked = log.withColumn("_top", F.max("version").over(Window.partitionBy()))
+        rows = ranked.where(
+            (F.col("version") == F.col("_top")) | F.col("batch").isNotNull()
+        ).drop("_top").collect()
+        if not rows:
+            self._latest[name], self._batches[name] = None, set()
+            return
+        top = max(r.version for r in rows)
+        current = [r for r in rows if r.version == top]
+        schema = T.StructType.fromJson(json.loads(current[0].schema_json))
+        self._latest[name] = Commit(int(top), current, schema, current[0].partition_by)
+        self._batches[name] = {r.batch for r in rows if r.batch}
+
+    def latest(self, name: str) -> Commit | None:
+        """The newest committed version, or None for a table never written."""
+        if name not in self._latest:
+            self._load(name)
+        return self._latest[name]
 
     def batches(self, name: str) -> set[str]:
         """Every batch tag ever committed to the table."""
-        log = self._log(name)
-        if log is None:
-            return set()
-        return {r.batch for r in log.select("batch").where(F.col("batch").isNotNull()).distinct().collect()}
+        if name not in self._batches:
+            self._load(name)
+        return set(self._batches[name])
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
-    def _append_commit(self, name: str, rows: list[tuple]) -> None:
+    def _append_commit(self, name: str, rows: list[tuple], schema: T.StructType) -> Commit:
         df = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self._commits_dir(name))
+        committed = [Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), r))) for r in rows]
+        commit = Commit(rows[0][0], committed, schema, rows[0][6])
+        self._latest[name] = commit
+        self._batches.setdefault(name, set()).update(commit.batches)
+        return commit
 
     # -- reading ----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -160,8 +179,7 @@ class TableStore:
         now = datetime.now(timezone.utc)
         schema_json = df.schema.json()
         rows = [(version, p, path, n, batch, schema_json, partition_by, now) for p, path, n in parts]
-        self._append_commit(name, rows)
-        return self.latest(name)
+        return self._append_commit(name, rows, df.schema)
 
     def replace_parts(
         self,
@@ -195,5 +213,4 @@ class TableStore:
         now = datetime.now(timezone.utc)
         schema_json = previous.schema.json()
         rows = [(previous.version + 1, p, path, n, batch, schema_json, partition_by, now) for p, path, n in parts]
-        self._append_commit(name, rows)
-        return self.latest(name)
+        return self._append_commit(name, rows, previous.schema)
