@@ -51,11 +51,16 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the session names for checkpoints, or None."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The shared folder the session names for checkpoints, or None.
+
+    The configured ``spark.checkpoint.dir`` is preferred: it stays the same
+    across sessions, while the context's own checkpoint folder is a fresh
+    sub-folder per context.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
@@ -70,7 +75,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
-        return spark.sparkContext.getCheckpointDir() or current
+        return current
     if fallback is None:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
@@ -79,7 +84,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
             )
         fallback = tempfile.mkdtemp(prefix="basketlens-")
     spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+    return fallback
 
 
 def warehouse_root(spark: SparkSession) -> str:
