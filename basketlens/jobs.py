@@ -157,6 +157,28 @@ def gdp_comovement_custom_threshold(spark: SparkSession, raw_dir: str, threshold
     )
 
 
+def price_wage_growth_gap_custom_period(
+    spark: SparkSession, raw_dir: str, first_year: int = 2008, last_year: int = 2016
+) -> DataFrame:
+    """Price-minus-wage growth gap with living-standard band over a chosen span."""
+    return results.price_wage_growth_gap(primary_frame(spark, raw_dir), first_year, last_year)
+
+
+def power_change_custom_years(
+    spark: SparkSession, raw_dir: str, first_year: int = 2008, last_year: int = 2016
+) -> DataFrame:
+    """Purchasing-power change of milk and bread between two chosen years, with trend."""
+    if not first_year < last_year:
+        raise ValueError("first_year must be before last_year")
+    return results.power_change(primary_frame(spark, raw_dir), first_year=first_year, last_year=last_year)
+
+
+def regional_price_means(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Supported yearly mean price per reporting region and food (NULL region = national)."""
+    raw = RawTables(spark, raw_dir)
+    return primary.regional_price_means(raw.price(), raw.price_category())
+
+
 def first_european_country(secondary_df: DataFrame) -> str | None:
     """First country of the macro table in binary text order."""
     row = secondary_df.select("country").orderBy(F.encode("country", "UTF-8")).limit(1).first()

@@ -106,6 +106,37 @@ def price_rows(price: DataFrame, params: PrimaryParams = PrimaryParams()) -> Dat
     )
 
 
+def regional_price_means(
+    price: DataFrame, categories: DataFrame, params: PrimaryParams = PrimaryParams()
+) -> DataFrame:
+    """Supported yearly mean price per reporting region and food.
+
+    Same row filters and minimum group size as the price stage; a NULL region
+    is the national figure and forms its own group.
+    """
+    rows = price.where(
+        utc_year_between("date_from", params.first_year, params.last_year)
+        & F.col("value").isNotNull()
+        & (F.col("value") > 0)
+    ).select(
+        "region_code",
+        F.col("category_code").alias("food_code"),
+        utc_year("date_from").alias("year"),
+        "value",
+    )
+    agg = supported_means(rows, ["region_code", "food_code", "year"], "value", params.min_price_rows)
+    foods = categories.select(F.col("code").alias("food_code"), F.col("name").alias("food_name"), "price_unit")
+    return join_dimension(agg, foods, "food_code").select(
+        "region_code",
+        "food_code",
+        F.col("year").cast("int").alias("year"),
+        "food_name",
+        "price_unit",
+        "n_rows",
+        F.col("mean_rounded").alias("price"),
+    )
+
+
 def price_groups(price: DataFrame, categories: DataFrame, params: PrimaryParams = PrimaryParams()) -> DataFrame:
     """All (food, year) groups of known foods after the row filters, any size."""
     agg = supported_means(price_rows(price, params), ["food_code", "year"], "value", 1)
@@ -263,3 +294,17 @@ WHERE year(p.date_from AT TIME ZONE 'UTC') BETWEEN 2006 AND 2018
 GROUP BY 1, 2, 3, 4
 HAVING count(*) >= 3
 """
+
+# Reference SQL of the regional price means.
+REGIONAL_PRICE_MEANS_SQL = """
+SELECT p.region_code, c.code AS food_code,
+       year(p.date_from AT TIME ZONE 'UTC')::INTEGER AS year,
+       c.name AS food_name, c.price_unit AS price_unit, count(*) AS n_rows,
+       round((sum(p.value::DECIMAL(22,12)) / count(*))::DECIMAL(38,10), 2)::DECIMAL(18,2) AS price
+FROM price p
+JOIN price_category c ON p.category_code = c.code
+WHERE year(p.date_from AT TIME ZONE 'UTC') BETWEEN 2006 AND 2018
+  AND p.value IS NOT NULL AND p.value > 0
+GROUP BY 1, 2, 3, 4, 5
+HAVING count(*) >= 3
+"""

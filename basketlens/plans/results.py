@@ -469,5 +469,7 @@ HOME_GDP_WAGE_PRICE_GROWTH_SQL = gdp_growth_sql()
 FIRST_COUNTRY_GDP_WAGE_PRICE_GROWTH_SQL = gdp_growth_sql(
     "(SELECT min(country) FROM secondary_rows)"
 )
+PRICE_WAGE_GROWTH_GAP_2008_2016_SQL = growth_gap_sql(2008, 2016)
+MILK_BREAD_POWER_CHANGE_2008_2016_SQL = power_change_sql(first_year=2008, last_year=2016)
 GDP_COMOVEMENT_SQL = comovement_sql()
 GDP_COMOVEMENT_THRESHOLD_3_SQL = comovement_sql(3)

@@ -63,6 +63,11 @@ CASES = {
     "country_year_gaps": (jobs.country_year_gaps, diagnostics.COUNTRY_YEAR_GAPS_SQL),
     "price_year_boundary_rows": (jobs.price_year_boundary_rows, diagnostics.PRICE_YEAR_BOUNDARY_ROWS_SQL),
     "build_secondary": (jobs.build_secondary, secondary.SECONDARY_SQL),
+    "price_wage_growth_gap_custom_period": (
+        jobs.price_wage_growth_gap_custom_period, results.PRICE_WAGE_GROWTH_GAP_2008_2016_SQL,
+    ),
+    "power_change_custom_years": (jobs.power_change_custom_years, results.MILK_BREAD_POWER_CHANGE_2008_2016_SQL),
+    "regional_price_means": (jobs.regional_price_means, primary.REGIONAL_PRICE_MEANS_SQL),
 }
 
 
