@@ -17,7 +17,9 @@ folders it lists:
 
 Older run folders stay on storage (they are the table's history); removing
 them is left to the storage's retention policy. One writer per table at a
-time is assumed.
+time is assumed. A store object reads a table's commit log once and keeps
+it current with its own commits; ``refresh`` re-reads the log to see
+commits made through other store objects.
 """
 
 from __future__ import annotations
@@ -109,6 +111,14 @@ class TableStore:
         self._latest[name] = Commit(int(top), current, schema, current[0].partition_by)
         self._batches[name] = {r.batch for r in rows if r.batch}
 
+    def refresh(self, name: str | None = None) -> None:
+        """Forget cached commit-log reads (of one table, or of all)."""
+        for cache in (self._latest, self._batches):
+            if name is None:
+                cache.clear()
+            else:
+                cache.pop(name, None)
+
     def latest(self, name: str) -> Commit | None:
         """The newest committed version, or None for a table never written."""
         if name not in self._latest:

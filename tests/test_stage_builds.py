@@ -103,5 +103,6 @@ def test_build_writes_a_year_partitioned_table(spark, sf001):
     assert commit.partition_by == "year"
     assert commit.n_rows == written.count() == jobs.primary_frame(spark, sf001).count()
     again = jobs.build_primary(spark, sf001)
+    store.refresh()
     assert store.latest(jobs.PRIMARY_TABLE).version == commit.version + 1
     assert again.count() == commit.n_rows
