@@ -76,3 +76,23 @@ def refresh_all(
         [T.StructField("table_name", T.StringType(), False), T.StructField("n_rows", T.LongType(), False)]
     )
     return spark.createDataFrame(rows, schema)
+
+
+def _counts_sql() -> str:
+    tables = [
+        (PRIMARY_TABLE, primary.PRIMARY_SQL),
+        (SECONDARY_TABLE, secondary.SECONDARY_SQL),
+        ("wage_change_by_industry", results.WAGE_CHANGE_SQL),
+        ("purchasing_power_change", results.MILK_BREAD_POWER_CHANGE_SQL),
+        ("food_inflation_ranking", results.FOOD_INFLATION_SQL),
+        ("price_wage_growth_gap", results.PRICE_WAGE_GROWTH_GAP_SQL),
+        ("gdp_wage_price_growth", results.HOME_GDP_WAGE_PRICE_GROWTH_SQL),
+        ("gdp_comovement_summary", results.GDP_COMOVEMENT_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql}) AS t" for name, sql in tables
+    )
+
+
+# Reference SQL of the refresh report: the row count of every table it writes.
+REFRESH_COUNTS_SQL = _counts_sql()

@@ -3,7 +3,7 @@
 import pytest
 
 from basketlens import jobs
-from basketlens.plans import codebooks, diagnostics, primary, reports, results, secondary
+from basketlens.plans import codebooks, diagnostics, primary, refresh, reports, results, secondary
 from tests.oracle import diff
 
 CASES = {
@@ -68,6 +68,7 @@ CASES = {
     ),
     "power_change_custom_years": (jobs.power_change_custom_years, results.MILK_BREAD_POWER_CHANGE_2008_2016_SQL),
     "regional_price_means": (jobs.regional_price_means, primary.REGIONAL_PRICE_MEANS_SQL),
+    "refresh_all_results": (jobs.refresh_all_results, refresh.REFRESH_COUNTS_SQL),
 }
 
 
