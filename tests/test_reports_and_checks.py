@@ -11,7 +11,6 @@ from basketlens import jobs
 from basketlens.functions.time import utc_year
 from basketlens.plans import refresh
 from basketlens.sources.raw import RawTables, SchemaMismatch, require_valid_schemas, schema_report
-from basketlens.sources.schemas import RAW_SCHEMAS
 from basketlens.sources.store import TableStore
 from tests.fixtures import write_raw
 
