@@ -26,6 +26,9 @@ from basketlens.sources.store import TableStore
 # Names of the stage and result tables in the store.
 PRIMARY_TABLE = "build_primary"
 SECONDARY_TABLE = "build_secondary"
+# Keys that order rows within a year when stage tables are written.
+PRIMARY_CLUSTER = ("food_code", "industry_name")
+SECONDARY_CLUSTER = ("country",)
 
 
 def store_for(spark: SparkSession, raw_dir: str) -> TableStore:
@@ -49,8 +52,10 @@ def secondary_frame(spark: SparkSession, raw_dir: str, params: SecondaryParams =
     return secondary.build_secondary(raw.countries(), raw.economies(), params)
 
 
-def _write_and_read(store: TableStore, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    store.write(name, df, partition_by=partition_by)
+def _write_and_read(
+    store: TableStore, name: str, df: DataFrame, partition_by: str | None = None, cluster_by: tuple[str, ...] = ()
+) -> DataFrame:
+    store.write(name, df, partition_by=partition_by, cluster_by=cluster_by)
     return store.read(name)
 
 
@@ -60,7 +65,7 @@ def build_primary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the wage-by-food fact table (partitioned by year)."""
     raw = RawTables(spark, raw_dir)
     require_valid_schemas(spark, raw, ["payroll", "payroll_branch", "payroll_unit", "price", "price_category"])
-    return _write_and_read(store_for(spark, raw_dir), PRIMARY_TABLE, primary_frame(spark, raw_dir), "year")
+    return _write_and_read(store_for(spark, raw_dir), PRIMARY_TABLE, primary_frame(spark, raw_dir), "year", PRIMARY_CLUSTER)
 
 
 def build_primary_custom(
@@ -74,14 +79,16 @@ def build_primary_custom(
     """Build and store the fact table for a chosen span and minimum group sizes."""
     params = PrimaryParams(first_year, last_year, min_wage_rows, min_price_rows)
     name = f"build_primary_{first_year}_{last_year}_{min_wage_rows}_{min_price_rows}"
-    return _write_and_read(store_for(spark, raw_dir), name, primary_frame(spark, raw_dir, params), "year")
+    return _write_and_read(store_for(spark, raw_dir), name, primary_frame(spark, raw_dir, params), "year", PRIMARY_CLUSTER)
 
 
 def build_secondary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the European macro table (partitioned by year)."""
     raw = RawTables(spark, raw_dir)
     require_valid_schemas(spark, raw, ["countries", "economies"])
-    return _write_and_read(store_for(spark, raw_dir), SECONDARY_TABLE, secondary_frame(spark, raw_dir), "year")
+    return _write_and_read(
+        store_for(spark, raw_dir), SECONDARY_TABLE, secondary_frame(spark, raw_dir), "year", SECONDARY_CLUSTER
+    )
 
 
 def wage_yearly_means(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -61,10 +61,10 @@ def refresh_all(
         fact = primary.build_primary(
             raw.payroll(), raw.payroll_branch(), raw.payroll_unit(), raw.price(), raw.price_category()
         )
-        store.write(PRIMARY_TABLE, fact, partition_by="year", batch=run)
+        store.write(PRIMARY_TABLE, fact, partition_by="year", batch=run, cluster_by=("food_code", "industry_name"))
     if not done(SECONDARY_TABLE):
         macro = secondary.build_secondary(raw.countries(), raw.economies())
-        store.write(SECONDARY_TABLE, macro, partition_by="year", batch=run)
+        store.write(SECONDARY_TABLE, macro, partition_by="year", batch=run, cluster_by=("country",))
     stage_primary = store.read(PRIMARY_TABLE)
     stage_secondary = store.read(SECONDARY_TABLE)
     for name, step in RESULT_STEPS:

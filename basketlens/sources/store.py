@@ -163,8 +163,19 @@ class TableStore:
     def _new_run_dir(self, name: str) -> str:
         return path_join(self.table_dir(name), f"run={uuid.uuid4().hex}")
 
-    def _write_run(self, df: DataFrame, run_dir: str, partition_by: str | None) -> list[tuple[str | None, str, int]]:
-        """Write ``df`` to a fresh folder; return (part, path, n_rows) per part."""
+    def _write_run(
+        self, df: DataFrame, run_dir: str, partition_by: str | None, cluster_by: tuple[str, ...] = ()
+    ) -> list[tuple[str | None, str, int]]:
+        """Write ``df`` to a fresh folder; return (part, path, n_rows) per part.
+
+        A partitioned write is first range-partitioned on the partition column
+        and ``cluster_by``: each task then holds a contiguous slice and writes
+        one file into one or two partition folders, instead of one small file
+        into every folder, and a large partition value still spreads over
+        several tasks when ``cluster_by`` splits it.
+        """
+        if partition_by:
+            df = df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in cluster_by])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -178,12 +189,19 @@ class TableStore:
             ]
         return [(None, run_dir, int(written.count()))]
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None, batch: str | None = None) -> Commit:
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: str | None = None,
+        batch: str | None = None,
+        cluster_by: tuple[str, ...] = (),
+    ) -> Commit:
         """Replace the whole table with ``df``; atomic for readers."""
         previous = self.latest(name)
         version = 1 if previous is None else previous.version + 1
         run_dir = self._new_run_dir(name)
-        parts = self._write_run(df, run_dir, partition_by)
+        parts = self._write_run(df, run_dir, partition_by, cluster_by)
         if not parts:
             parts = [(None, run_dir, 0)]
         now = datetime.now(timezone.utc)
@@ -198,6 +216,7 @@ class TableStore:
         partition_by: str,
         touched: list,
         batch: str | None = None,
+        cluster_by: tuple[str, ...] = (),
     ) -> Commit:
         """Replace only the ``touched`` partitions with the rows of ``df``.
 
@@ -206,12 +225,12 @@ class TableStore:
         """
         previous = self.latest(name)
         if previous is None:
-            return self.write(name, df, partition_by=partition_by, batch=batch)
+            return self.write(name, df, partition_by=partition_by, batch=batch, cluster_by=cluster_by)
         if previous.partition_by != partition_by:
             raise ValueError(f"table {name!r} is partitioned by {previous.partition_by!r}")
         touched_keys = {str(t) for t in touched}
         run_dir = self._new_run_dir(name)
-        new_parts = self._write_run(df, run_dir, partition_by)
+        new_parts = self._write_run(df, run_dir, partition_by, cluster_by)
         kept = [
             (r.part, r.path, r.n_rows)
             for r in previous.rows
