@@ -231,9 +231,11 @@ def gdp_wage_price_growth(
     price growth compare with the previous joined year.
     """
     gdp = gdp_series(secondary, country)
-    joined = yearly_means(primary, first_year, last_year).join(gdp, "year")
-    ordered = joined.withColumn("_order", F.struct("year", "gdp"))
-    prev = with_previous(ordered, [], "_order", ["mean_wage", "mean_price"])
+    # Wage and price growth run over the distinct joined years, so two GDP
+    # rows of one year share the growth against the previous joined year.
+    years = yearly_means(primary, first_year, last_year).join(gdp.select("year").distinct(), "year")
+    grown = with_previous(years, [], "year", ["mean_wage", "mean_price"])
+    prev = grown.join(gdp, "year")
     return prev.select(
         F.col("year").cast("int").alias("year"),
         round_half_up("gdp", 0).alias("gdp"),
@@ -415,16 +417,14 @@ WITH h AS (
     SELECT year, gdp, lag(gdp) OVER (ORDER BY year, gdp) AS prev
     FROM secondary_rows WHERE country = {country_sql}
 ), {_yearly_means_cte(first_year, last_year)},
-j AS (
-    SELECT y.year, y.mp, y.mw, h.gdp, {q.pct('h.gdp', 'h.prev')} AS gg
-    FROM y JOIN h ON y.year = h.year
-), l AS (
-    SELECT *, lag(mw) OVER (ORDER BY year, gdp) AS pw, lag(mp) OVER (ORDER BY year, gdp) AS pp FROM j
+l AS (
+    SELECT year, mp, mw, lag(mw) OVER (ORDER BY year) AS pw, lag(mp) OVER (ORDER BY year) AS pp
+    FROM y WHERE year IN (SELECT year FROM h)
 )
-SELECT year::INTEGER AS year, {q.rnd('gdp', 0)} AS gdp, {q.rnd('mw', 2)} AS mean_wage,
-       {q.rnd('mp', 2)} AS mean_price, {q.rnd('gg', 2)} AS gdp_growth,
+SELECT l.year::INTEGER AS year, {q.rnd('h.gdp', 0)} AS gdp, {q.rnd('mw', 2)} AS mean_wage,
+       {q.rnd('mp', 2)} AS mean_price, {q.rnd(q.pct('h.gdp', 'h.prev'), 2)} AS gdp_growth,
        {q.rnd(q.pct('mw', 'pw'), 2)} AS wage_growth, {q.rnd(q.pct('mp', 'pp'), 2)} AS price_growth
-FROM l
+FROM l JOIN h ON l.year = h.year
 """
     return q.over_stages(body, PRIMARY_SQL, SECONDARY_SQL)
 

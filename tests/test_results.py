@@ -151,3 +151,14 @@ def test_gini_completeness_bands(spark):
     got = {r.country: r.completeness for r in reports.gini_coverage_by_country(
         spark.createDataFrame(rows, SECONDARY_SCHEMA)).collect()}
     assert got == {"all": "KOMPLETNÍ_GINI", "more": "ČÁSTEČNÉ_GINI", "half": "MÁLO_GINI_DAT", "none": "MÁLO_GINI_DAT"}
+
+
+def test_two_gdp_rows_of_one_year_share_wage_growth(spark):
+    rows = [(2006, "A", 1000, 1, 10), (2007, "A", 1100, 1, 11)]
+    m = macro(spark, [("X", 2006, 100.0), ("X", 2007, 110.0), ("X", 2007, 120.0)])
+    got = sorted(results.gdp_wage_price_growth(fact(spark, rows), m, "X").collect(), key=lambda r: (r.year, r.gdp))
+    assert [(r.year, r.gdp, r.gdp_growth, r.wage_growth) for r in got] == [
+        (2006, Decimal("100"), None, None),
+        (2007, Decimal("110"), Decimal("10.00"), Decimal("10.00")),
+        (2007, Decimal("120"), Decimal("9.09"), Decimal("10.00")),
+    ]
