@@ -3,6 +3,8 @@
 A dimension is broadcast only after counting its rows against a bound; a
 larger one is joined by a regular shuffle join (AQE may still split skewed
 partitions). Counting a dimension is cheap: it is read once, column-pruned.
+Counts are remembered per session for the same plan over the same files:
+the decision to broadcast only affects memory use, never results.
 """
 
 from __future__ import annotations
@@ -14,9 +16,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_COUNTS: dict[tuple, int] = {}
+
+
+def bounded_count(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> int:
+    """Row count of ``df``, or ``limit + 1`` when it holds more (reads at most that many)."""
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    if key not in _COUNTS:
+        _COUNTS[key] = df.limit(limit + 1).count()
+    return _COUNTS[key]
+
+
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows."""
+    return bounded_count(df, max_rows) <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

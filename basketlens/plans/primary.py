@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.numeric import round_half_up
 from basketlens.functions.time import utc_year, utc_year_between
 from basketlens.operators.aggregate import supported_means
-from basketlens.operators.joins import BROADCAST_ROW_LIMIT, join_dimension, salted_join
+from basketlens.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, join_dimension, salted_join
 from basketlens.settings import PrimaryParams
 
 PRIMARY_COLUMNS = (
@@ -214,7 +214,7 @@ def build_primary(
 
 def wage_bound(branches: DataFrame, params: PrimaryParams = PrimaryParams()) -> int:
     """Upper bound of supported wage groups: codebook branches times years."""
-    return branches.count() * (params.last_year - params.first_year + 1)
+    return bounded_count(branches.select("code")) * (params.last_year - params.first_year + 1)
 
 
 def _primary_sql(first_year: int, last_year: int, min_wage_rows: int, min_price_rows: int) -> str:
