@@ -164,6 +164,11 @@ def gdp_comovement_custom_threshold(spark: SparkSession, raw_dir: str, threshold
     )
 
 
+
+def gdp_comovement_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """GDP co-movement summary for every country of the macro table, one row per country."""
+    return results.gdp_comovement_by_country(primary_frame(spark, raw_dir), secondary_frame(spark, raw_dir))
+
 def price_wage_growth_gap_custom_period(
     spark: SparkSession, raw_dir: str, first_year: int = 2008, last_year: int = 2016
 ) -> DataFrame:

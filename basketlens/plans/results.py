@@ -247,56 +247,95 @@ def gdp_wage_price_growth(
     )
 
 
-def gdp_comovement(
+def _comovement_stats(
     primary: DataFrame,
-    secondary: DataFrame,
-    country: str = HOME_COUNTRY,
-    threshold: float = STRONG_GDP_GROWTH,
-    first_year: int = FIRST_YEAR,
-    last_year: int = LAST_YEAR,
+    gdp_rows: DataFrame,
+    keys: Sequence[str],
+    threshold: float,
+    first_year: int,
+    last_year: int,
 ) -> DataFrame:
-    """One-row summary of GDP growth against wage and price growth.
+    """Co-movement aggregates of GDP rows (``keys``, year, gdp) per ``keys``.
 
-    Growth of all three series is taken over the joined years (previous
-    joined year); years lacking any growth are left out. Counts use strict
-    ``> threshold``.
+    Each key's GDP rows are joined to the national yearly means; growth of
+    all three series is taken against the previous joined row of the same
+    key (ordered by year, then gdp); years lacking any growth are left out.
+    Counts use strict ``> threshold``. The yearly means hold at most one row
+    per year of the period, so they are broadcast to the GDP rows.
     """
     means = yearly_means(primary, first_year, last_year, positive_only=False)
-    gdp = secondary.where(F.col("country") == country).select("year", "gdp")
-    joined = means.join(gdp, "year").withColumn("_order", F.struct("year", "gdp"))
-    prev = with_previous(joined, [], "_order", ["gdp", "mean_wage", "mean_price"])
+    joined = gdp_rows.join(F.broadcast(means), "year").withColumn("_order", F.struct("year", "gdp"))
+    prev = with_previous(joined, list(keys), "_order", ["gdp", "mean_wage", "mean_price"])
     growth = prev.select(
+        *keys,
         pct_change_double("gdp", "prev_gdp").alias("g"),
         pct_change("mean_wage", "prev_mean_wage").alias("w"),
         pct_change("mean_price", "prev_mean_price").alias("p"),
     ).where(F.col("g").isNotNull() & F.col("w").isNotNull() & F.col("p").isNotNull())
     t = F.lit(threshold)
     fast = F.col("g") > t
-    return growth.agg(
-        F.lit(COMOVEMENT_LABEL).alias("label"),
-        F.count(F.lit(1)).alias("n_years"),
+    return growth.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("long").alias("n_years"),
         round_half_up(exact_mean("g"), 2).alias("mean_gdp_growth"),
         round_half_up(exact_mean("w"), 2).alias("mean_wage_growth"),
         round_half_up(exact_mean("p"), 2).alias("mean_price_growth"),
-        F.count_if(fast).alias("n_gdp_fast"),
-        F.count_if(fast & (F.col("w") > t)).alias("n_wage_and_gdp"),
-        F.count_if(fast & (F.col("p") > t)).alias("n_price_and_gdp"),
+        F.count_if(fast).cast("long").alias("n_gdp_fast"),
+        F.count_if(fast & (F.col("w") > t)).cast("long").alias("n_wage_and_gdp"),
+        F.count_if(fast & (F.col("p") > t)).cast("long").alias("n_price_and_gdp"),
         round_half_up(exact_mean(F.when(fast, F.col("w"))), 2).alias("wage_growth_when_gdp_fast"),
         round_half_up(exact_mean(F.when(fast, F.col("p"))), 2).alias("price_growth_when_gdp_fast"),
-    ).select(
-        F.col("label").cast(T.StringType()),
-        F.col("n_years").cast("long"),
-        "mean_gdp_growth",
-        "mean_wage_growth",
-        "mean_price_growth",
-        F.col("n_gdp_fast").cast("long"),
-        F.col("n_wage_and_gdp").cast("long"),
-        F.col("n_price_and_gdp").cast("long"),
-        "wage_growth_when_gdp_fast",
-        "price_growth_when_gdp_fast",
     )
 
 
+COMOVEMENT_COLUMNS = (
+    "n_years",
+    "mean_gdp_growth",
+    "mean_wage_growth",
+    "mean_price_growth",
+    "n_gdp_fast",
+    "n_wage_and_gdp",
+    "n_price_and_gdp",
+    "wage_growth_when_gdp_fast",
+    "price_growth_when_gdp_fast",
+)
+
+
+def gdp_comovement(
+    primary: DataFrame,
+    secondary: DataFrame,
+    country: str = HOME_COUNTRY,
+    threshold: float = STRONG_GDP_GROWTH,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """One-row summary of one country's GDP growth against wage and price growth.
+
+    A global aggregate: one row also when no year has all three growths.
+    """
+    gdp = secondary.where(F.col("country") == country).select("year", "gdp")
+    stats = _comovement_stats(primary, gdp, [], threshold, first_year, last_year)
+    return stats.select(F.lit(COMOVEMENT_LABEL).cast(T.StringType()).alias("label"), *COMOVEMENT_COLUMNS)
+
+
+def gdp_comovement_by_country(
+    primary: DataFrame,
+    secondary: DataFrame,
+    threshold: float = STRONG_GDP_GROWTH,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """The co-movement summary for every country of the macro table at once.
+
+    One row per country with at least one year of GDP, wage and price
+    growth; the row of the home country equals ``gdp_comovement``. Work is
+    one shuffle of the macro table by country (for the per-country ``lag``
+    and the grouped aggregate); no country's rows pass through the driver.
+    """
+    gdp = secondary.where(F.col("country").isNotNull()).select("country", "year", "gdp")
+    stats = _comovement_stats(primary, gdp, ["country"], threshold, first_year, last_year)
+    return stats.select("country", *COMOVEMENT_COLUMNS)
+
+
 # -- reference SQL (DuckDB over the raw tables) -------------------------------
 # The texts below state the results in SQL; tests compare the jobs with them.
 
@@ -456,6 +495,35 @@ FROM c
     return q.over_stages(body, PRIMARY_SQL, SECONDARY_SQL)
 
 
+
+def comovement_by_country_sql(
+    threshold: float = STRONG_GDP_GROWTH, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> str:
+    t = threshold
+    body = f"""
+WITH {_yearly_means_cte(first_year, last_year, positive_only=False)},
+j AS (
+    SELECT h.country, y.year, h.gdp, y.mw, y.mp,
+           lag(h.gdp) OVER (PARTITION BY h.country ORDER BY y.year, h.gdp) AS pg,
+           lag(y.mw) OVER (PARTITION BY h.country ORDER BY y.year, h.gdp) AS pw,
+           lag(y.mp) OVER (PARTITION BY h.country ORDER BY y.year, h.gdp) AS pp
+    FROM y JOIN secondary_rows h ON y.year = h.year
+    WHERE h.country IS NOT NULL
+), k AS (
+    SELECT country, {q.pct('gdp', 'pg')} AS g, {q.pct('mw', 'pw')} AS w, {q.pct('mp', 'pp')} AS p FROM j
+), c AS (SELECT * FROM k WHERE g IS NOT NULL AND w IS NOT NULL AND p IS NOT NULL)
+SELECT country, count(*) AS n_years,
+       {q.rnd('avg(g)', 2)} AS mean_gdp_growth, {q.rnd('avg(w)', 2)} AS mean_wage_growth,
+       {q.rnd('avg(p)', 2)} AS mean_price_growth,
+       count(CASE WHEN g > {t} THEN 1 END) AS n_gdp_fast,
+       count(CASE WHEN g > {t} AND w > {t} THEN 1 END) AS n_wage_and_gdp,
+       count(CASE WHEN g > {t} AND p > {t} THEN 1 END) AS n_price_and_gdp,
+       {q.rnd(f'avg(CASE WHEN g > {t} THEN w END)', 2)} AS wage_growth_when_gdp_fast,
+       {q.rnd(f'avg(CASE WHEN g > {t} THEN p END)', 2)} AS price_growth_when_gdp_fast
+FROM c GROUP BY country
+"""
+    return q.over_stages(body, PRIMARY_SQL, SECONDARY_SQL)
+
 # Reference SQL of each result, named for what it computes.
 WAGE_CHANGE_SQL = wage_change_sql()
 WAGE_CHANGE_2008_2016_SQL = wage_change_sql(2008, 2016)
@@ -473,3 +541,4 @@ PRICE_WAGE_GROWTH_GAP_2008_2016_SQL = growth_gap_sql(2008, 2016)
 MILK_BREAD_POWER_CHANGE_2008_2016_SQL = power_change_sql(first_year=2008, last_year=2016)
 GDP_COMOVEMENT_SQL = comovement_sql()
 GDP_COMOVEMENT_THRESHOLD_3_SQL = comovement_sql(3)
+GDP_COMOVEMENT_BY_COUNTRY_SQL = comovement_by_country_sql()

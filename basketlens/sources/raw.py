@@ -9,7 +9,6 @@ pushdown reach the Parquet scan and a changed source type is caught by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.session import path_join
@@ -67,13 +66,11 @@ class SchemaMismatch(RuntimeError):
     """Raised when a raw table does not have its declared columns and types."""
 
 
-def schema_report(spark: SparkSession, raw: RawTables, tables: list[str] | None = None) -> DataFrame:
-    """One row per (table, column) that is declared or found.
+def schema_rows(raw: RawTables, tables: list[str] | None = None) -> list[tuple]:
+    """(table, column, expected type, found type, ok) per declared or found column.
 
-    ``expected_type`` and ``found_type`` are Spark type names (as in
-    ``DataFrame.dtypes``), NULL where the column is absent on that side;
-    ``ok`` is true when both are present and equal. Column names compare
-    case-insensitively. Only file footers are read.
+    Built from file footers only, so it stays a handful of rows per table
+    whatever the data size.
     """
     rows = []
     for table in tables or list(RAW_SCHEMAS):
@@ -87,6 +84,17 @@ def schema_report(spark: SparkSession, raw: RawTables, tables: list[str] | None
             got_type = got[1] if got else None
             ok = exp_type is not None and got_type is not None and exp_type == got_type
             rows.append((table, name, exp_type, got_type, ok))
+    return rows
+
+
+def schema_report(spark: SparkSession, raw: RawTables, tables: list[str] | None = None) -> DataFrame:
+    """One row per (table, column) that is declared or found.
+
+    ``expected_type`` and ``found_type`` are Spark type names (as in
+    ``DataFrame.dtypes``), NULL where the column is absent on that side;
+    ``ok`` is true when both are present and equal. Column names compare
+    case-insensitively. Only file footers are read.
+    """
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType(), False),
@@ -96,15 +104,12 @@ def schema_report(spark: SparkSession, raw: RawTables, tables: list[str] | None
             T.StructField("ok", T.BooleanType(), False),
         ]
     )
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(schema_rows(raw, tables), schema)
 
 
 def require_valid_schemas(spark: SparkSession, raw: RawTables, tables: list[str] | None = None) -> None:
     """Stop before any build when a raw table deviates from its declaration."""
-    report = schema_report(spark, raw, tables)
-    bad = report.where(~F.col("ok")).collect()
+    bad = [r for r in schema_rows(raw, tables) if not r[4]]
     if bad:
-        details = ", ".join(
-            f"{r.table_name}.{r.column_name}: expected {r.expected_type}, found {r.found_type}" for r in bad
-        )
+        details = ", ".join(f"{table}.{column}: expected {exp}, found {got}" for table, column, exp, got, _ in bad)
         raise SchemaMismatch(f"raw tables do not match their declared schemas: {details}")

@@ -23,6 +23,7 @@ CASES = {
     ),
     "gdp_comovement_summary": (jobs.gdp_comovement_summary, results.GDP_COMOVEMENT_SQL),
     "gdp_comovement_custom_threshold": (jobs.gdp_comovement_custom_threshold, results.GDP_COMOVEMENT_THRESHOLD_3_SQL),
+    "gdp_comovement_by_country": (jobs.gdp_comovement_by_country, results.GDP_COMOVEMENT_BY_COUNTRY_SQL),
     "primary_profile": (jobs.primary_profile, reports.PRIMARY_PROFILE_SQL),
     "secondary_profile": (jobs.secondary_profile, reports.SECONDARY_PROFILE_SQL),
     "secondary_null_coverage": (jobs.secondary_null_coverage, reports.SECONDARY_NULL_COVERAGE_SQL),

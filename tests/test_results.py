@@ -162,3 +162,31 @@ def test_two_gdp_rows_of_one_year_share_wage_growth(spark):
         (2007, Decimal("110"), Decimal("10.00"), Decimal("10.00")),
         (2007, Decimal("120"), Decimal("9.09"), Decimal("10.00")),
     ]
+
+
+def test_comovement_by_country_matches_the_one_country_summary(spark):
+    rows = [(2006, "A", 1000, 1, 10), (2007, "A", 1100, 1, 11), (2008, "A", 1210, 1, 12.1), (2009, "A", 1250, 1, 12)]
+    f = fact(spark, rows)
+    # Two countries; the second has two rows for 2008 and no 2009 row.
+    m = macro(
+        spark,
+        [
+            ("Czech Republic", 2006, 100.0),
+            ("Czech Republic", 2007, 110.0),
+            ("Czech Republic", 2008, 121.0),
+            ("Czech Republic", 2009, 120.0),
+            ("Austria", 2006, 200.0),
+            ("Austria", 2008, 260.0),
+            ("Austria", 2008, 250.0),
+        ],
+    )
+    by_country = {r.country: r for r in results.gdp_comovement_by_country(f, m).collect()}
+    assert set(by_country) == {"Czech Republic", "Austria"}
+    home = results.gdp_comovement(f, m).first()
+    assert tuple(by_country["Czech Republic"])[1:] == tuple(home)[1:]
+    austria = by_country["Austria"]
+    # Austria joined rows in (year, gdp) order: 2006/200, 2008/250, 2008/260.
+    # Growths: 2008/250 vs 2006: gdp 25, wage 21, price 21; 2008/260 vs 2008/250: gdp 4, wage 0, price 0.
+    assert (austria.n_years, austria.n_gdp_fast, austria.n_wage_and_gdp) == (2, 1, 1)
+    assert austria.mean_gdp_growth == Decimal("14.50")
+    assert austria.wage_growth_when_gdp_fast == Decimal("21.00")
