@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.functions.numeric import round_half_up
+from basketlens.sources.rows import rows_frame
 
 # Relative standard deviation asked of approximate distinct counts.
 APPROX_RSD = 0.02
@@ -69,7 +70,7 @@ def approx_table_profile(
         T.StructField(name, T.LongType(), False) for name in order if name != "label"
     ]
     row = [label] + [int(values[name]) for name in order if name != "label"]
-    return df.sparkSession.createDataFrame([row], T.StructType(fields))
+    return rows_frame(df.sparkSession, [row], T.StructType(fields))
 
 
 def null_coverage(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

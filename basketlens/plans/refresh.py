@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from basketlens.plans import primary, results, secondary
 from basketlens.sources.raw import RawTables, require_valid_schemas
+from basketlens.sources.rows import rows_frame
 from basketlens.sources.store import TableStore
 
 PRIMARY_TABLE = "build_primary"
@@ -75,7 +76,7 @@ def refresh_all(
     schema = T.StructType(
         [T.StructField("table_name", T.StringType(), False), T.StructField("n_rows", T.LongType(), False)]
     )
-    return spark.createDataFrame(rows, schema)
+    return rows_frame(spark, rows, schema)
 
 
 def _counts_sql() -> str:

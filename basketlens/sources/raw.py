@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from basketlens.session import path_join
+from basketlens.sources.rows import rows_frame
 from basketlens.sources.schemas import RAW_SCHEMAS
 
 
@@ -104,7 +105,7 @@ def schema_report(spark: SparkSession, raw: RawTables, tables: list[str] | None
             T.StructField("ok", T.BooleanType(), False),
         ]
     )
-    return spark.createDataFrame(schema_rows(raw, tables), schema)
+    return rows_frame(spark, schema_rows(raw, tables), schema)
 
 
 def require_valid_schemas(spark: SparkSession, raw: RawTables, tables: list[str] | None = None) -> None:

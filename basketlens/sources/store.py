@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from basketlens.session import path_join
+from basketlens.sources.rows import rows_frame
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -135,7 +136,7 @@ class TableStore:
         return self.latest(name) is not None
 
     def _append_commit(self, name: str, rows: list[tuple], schema: T.StructType) -> Commit:
-        df = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        df = rows_frame(self.spark, rows, COMMIT_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self._commits_dir(name))
         committed = [Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), r))) for r in rows]
         commit = Commit(rows[0][0], committed, schema, rows[0][6])
