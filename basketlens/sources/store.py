@@ -29,7 +29,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -99,18 +99,16 @@ class TableStore:
         if log is None:
             self._latest[name], self._batches[name] = None, set()
             return
-        ranked = log.withColumn("_top", F.max("version").over(Window.partitionBy()))
-        rows = ranked.where(
-            (F.col("version") == F.col("_top")) | F.col("batch").isNotNull()
-        ).drop("_top").collect()
-        if not rows:
+        # One aggregate row (newest version, distinct batch tags), then only
+        # the rows of the newest version: the log is never gathered in one task.
+        summary = log.agg(F.max("version").alias("top"), F.collect_set("batch").alias("batches")).first()
+        if summary is None or summary.top is None:
             self._latest[name], self._batches[name] = None, set()
             return
-        top = max(r.version for r in rows)
-        current = [r for r in rows if r.version == top]
+        current = log.where(F.col("version") == summary.top).collect()
         schema = T.StructType.fromJson(json.loads(current[0].schema_json))
-        self._latest[name] = Commit(int(top), current, schema, current[0].partition_by)
-        self._batches[name] = {r.batch for r in rows if r.batch}
+        self._latest[name] = Commit(int(summary.top), current, schema, current[0].partition_by)
+        self._batches[name] = set(summary.batches)
 
     def refresh(self, name: str | None = None) -> None:
         """Forget cached commit-log reads (of one table, or of all)."""
