@@ -52,3 +52,30 @@ def test_empty_table_keeps_its_schema(spark, scratch_dir):
     store.write("t", _df(spark, []), partition_by="year")
     df = store.read("t")
     assert df.count() == 0 and df.columns == ["year", "k", "v"]
+
+
+def test_driver_rows_keep_schema_values_and_nulls(spark):
+    from datetime import datetime, timezone
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    from basketlens.sources.rows import rows_frame
+
+    schema = T.StructType(
+        [
+            T.StructField("label", T.StringType(), False),
+            T.StructField("n", T.LongType(), False),
+            T.StructField("share", T.DecimalType(18, 2), True),
+            T.StructField("at", T.TimestampType(), True),
+        ]
+    )
+    at = datetime(2018, 12, 31, 23, 30, tzinfo=timezone.utc)
+    rows = [("Žďár", 3, Decimal("1.25"), at), ("", 0, None, None)]
+    df = rows_frame(spark, rows, schema)
+    assert df.schema == schema
+    got = df.collect()
+    assert [tuple(r)[:3] for r in got] == [("Žďár", 3, Decimal("1.25")), ("", 0, None)]
+    assert got[1].at is None
+    assert df.select(F.year("at")).first()[0] == 2018
+    assert rows_frame(spark, [], schema).count() == 0
