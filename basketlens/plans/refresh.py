@@ -12,6 +12,7 @@ the files), so rerunning on unchanged inputs is a no-op.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,35 @@ def input_fingerprint(spark: SparkSession, raw: RawTables, tables=INPUT_TABLES)
     return f"inputs-{row.n}-{row.h}"
 
 
+def _run_concurrently(steps: list[Callable[[], None]], parallel: int) -> None:
+    """Run independent steps, up to ``parallel`` at a time; re-raise the first failure.
+
+    Each step submits its own Spark jobs; the cluster runs them side by side.
+    Steps that do not fail still finish, so a restart has less to redo.
+    """
+    if parallel <= 1 or len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for future in futures:
+        future.result()
+
+
 def refresh_all(
-    spark: SparkSession, raw: RawTables, store: TableStore, run_id: str | None = None
+    spark: SparkSession,
+    raw: RawTables,
+    store: TableStore,
+    run_id: str | None = None,
+    parallel: int = len(RESULT_STEPS),
 ) -> DataFrame:
-    """Build stage and result tables; return (table_name, n_rows) per table."""
+    """Build stage and result tables; return (table_name, n_rows) per table.
+
+    The two stage tables are built side by side, then the result tables, which
+    depend only on the stage tables, side by side (up to ``parallel`` at a
+    time; 1 builds one table after another).
+    """
     require_valid_schemas(spark, raw, list(INPUT_TABLES))
     run = run_id or input_fingerprint(spark, raw)
 
@@ -58,19 +84,25 @@ def refresh_all(
         latest = store.latest(name)
         return latest is not None and run in latest.batches
 
-    if not done(PRIMARY_TABLE):
+    def build_primary_table() -> None:
         fact = primary.build_primary(
             raw.payroll(), raw.payroll_branch(), raw.payroll_unit(), raw.price(), raw.price_category()
         )
         store.write(PRIMARY_TABLE, fact, partition_by="year", batch=run, cluster_by=("food_code", "industry_name"))
-    if not done(SECONDARY_TABLE):
+
+    def build_secondary_table() -> None:
         macro = secondary.build_secondary(raw.countries(), raw.economies())
         store.write(SECONDARY_TABLE, macro, partition_by="year", batch=run, cluster_by=("country",))
+
+    stage_steps = [(PRIMARY_TABLE, build_primary_table), (SECONDARY_TABLE, build_secondary_table)]
+    _run_concurrently([step for name, step in stage_steps if not done(name)], parallel)
     stage_primary = store.read(PRIMARY_TABLE)
     stage_secondary = store.read(SECONDARY_TABLE)
-    for name, step in RESULT_STEPS:
-        if not done(name):
-            store.write(name, step(stage_primary, stage_secondary), batch=run)
+
+    def result_step(name: str, step: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[], None]:
+        return lambda: store.write(name, step(stage_primary, stage_secondary), batch=run)
+
+    _run_concurrently([result_step(name, step) for name, step in RESULT_STEPS if not done(name)], parallel)
     names = [PRIMARY_TABLE, SECONDARY_TABLE] + [name for name, _ in RESULT_STEPS]
     rows = [(name, store.latest(name).n_rows) for name in names]
     schema = T.StructType(
