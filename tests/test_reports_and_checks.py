@@ -90,6 +90,17 @@ def test_refresh_restart_skips_complete_tables(spark, sf001, scratch_dir, monkey
     assert len(counts) == 8
 
 
+
+def test_refresh_one_table_at_a_time_gives_the_same_tables(spark, sf001, scratch_dir):
+    raw = RawTables(spark, sf001)
+    side_by_side = TableStore(spark, os.path.join(scratch_dir, "side"))
+    one_by_one = TableStore(spark, os.path.join(scratch_dir, "serial"))
+    a = [tuple(r) for r in refresh.refresh_all(spark, raw, side_by_side, run_id="r1").collect()]
+    b = [tuple(r) for r in refresh.refresh_all(spark, raw, one_by_one, run_id="r1", parallel=1).collect()]
+    assert a == b and len(a) == 8
+    for name in ("wage_change_by_industry", "gdp_comovement_summary"):
+        assert sorted(side_by_side.read(name).collect()) == sorted(one_by_one.read(name).collect())
+
 def _plan(df) -> str:
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
