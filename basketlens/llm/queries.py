@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import decontamination, fingerprint_dedup, line_dedup
+from basketlens.llm import (
+    compression,
+    decontamination,
+    fingerprint_dedup,
+    html_extraction,
+    language_id,
+    line_dedup,
+    packing,
+    token_counts,
+    url_filter,
+)
 from basketlens.session import path_join
 
 
@@ -32,3 +44,43 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, by models that never saw the held-out third."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    languages = language_id.learn_languages(docs.where(~held_out))
+    found = language_id.identify_language(docs.select("doc_id", "text"), languages)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is accepted, by rules and a model learned from them."""
+    judged = url_filter.judge_urls(table(spark, sf_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "difference")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word statistics, compression ratio and verdict of every document."""
+    return compression.assess_quality(table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count of every document, and how much of it fits into a sequence of 1,024 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    return token_counts.count_tokens(table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_extraction.extract_text(table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training sequence that each piece of each document goes to."""
+    return packing.pack_documents(table(spark, sf_dir, "documents"))
