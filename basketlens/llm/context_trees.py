@@ -138,6 +138,8 @@ def build_tree(
 
 def _tree(classes, tables, order, blend, max_contexts) -> ContextTree:
     """Bytes outside the sample share one symbol, which costs as much as naming one of them."""
+    if not classes:
+        return ContextTree([], order, np.zeros(256, np.int32), np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
     used = np.unique(np.concatenate([g & 255 for g, _ in tables] + [np.array([10])]))
     symbol_of = np.zeros(256, np.int32)
     symbol_of[used] = np.arange(1, len(used) + 1)

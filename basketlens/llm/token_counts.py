@@ -140,19 +140,26 @@ class PrefixCounter:
         return b"".join(map(self.units.__getitem__, self.unit.findall(" " + chunk)))
 
     def steps(self, text: str) -> bytes:
-        """Change of the token count at each character; special tokens count as one when complete."""
-        if any(s in text for s in self.special):
-            parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text)
-            return b"".join(self._special_steps(p) if p in self.special else self.steps(p) for p in parts)
+        """Change of the token count at each character. A special token counts as one once it is complete."""
+        if not any(s in text for s in self.special):
+            return self._plain_steps(text)
+        *pairs, rest = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text)
+        out = []
+        for part, token in zip(pairs[::2], pairs[1::2], strict=True):
+            steps = self._plain_steps(part + token[:-1])  # up to its last character, it is ordinary text
+            out += [steps, bytes([(1 - _total(steps[len(part) :])) & 255])]
+        return b"".join([*out, self._plain_steps(rest)])
+
+    def _plain_steps(self, text: str) -> bytes:
         first, *chunks = text.split(" ")
         found = list(map(self.spaced.__getitem__, chunks))
         if None in found or first[-1:] in BLANKS:
             return b"".join(map(self.units.__getitem__, self.unit.findall(text)))
         return b"".join([*map(self.units.__getitem__, self.unit.findall(first)), *found])
 
-    def _special_steps(self, token: str) -> bytes:
-        plain = [sum(self._of_piece(p)[-1] for p in self.piece.findall(token[:n])) for n in range(len(token))]
-        return _as_steps([*plain, 1])
+
+def _total(steps: bytes) -> int:
+    return int(np.frombuffer(steps, np.int8).sum(dtype=np.int64))
 
 
 def _as_steps(counts: list[int]) -> bytes:
@@ -177,7 +184,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text_col: str = "text", l
         counter = kept.get("counter") or kept.setdefault("counter", PrefixCounter(kept["tokenizer"]))
         for texts in batches:
             steps = [counter.steps(t or "") for t in texts]
-            totals = [int(np.frombuffer(s, np.int8).sum(dtype=np.int64)) for s in steps]
+            totals = [_total(s) for s in steps]
             fits = [fit(s, limit) if n > limit else len(s) for n, s in zip(totals, steps, strict=True)]
             found = pd.DataFrame({"n_tokens": totals, "fit_chars": fits})
             yield found.assign(token_steps=steps) if keep_prefixes else found
@@ -203,7 +210,7 @@ def tokens_of_prefix(steps: Column, chars: Column) -> Column:
 
     @F.pandas_udf("long")
     def counted(steps: pd.Series, chars: pd.Series) -> pd.Series:
-        return pd.Series([int(np.frombuffer(s, np.int8)[:n].sum(dtype=np.int64)) for s, n in zip(steps, chars, strict=True)])
+        return pd.Series([_total(s[:n]) for s, n in zip(steps, chars, strict=True)])
 
     return counted(steps, chars)
 
