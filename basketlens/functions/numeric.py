@@ -13,6 +13,8 @@ raises an error under ANSI mode instead of producing a wrong number.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,17 +58,38 @@ def mean_rounded(c: Column | str, places: int = 2) -> Column:
 
 
 def pct_change(new: Column | str, old: Column | str) -> Column:
-    """``(new - old) * 100 / old`` in decimal arithmetic; NULL unless old > 0.
-
-    Operands are decimals of at most 10 integer digits; the quotient keeps
-    14 decimal places, so rounding it to 2 places afterwards is exact for
-    every tie that the inputs can produce.
-    """
+    """``(new - old) * 100 / old`` of two stored figures in decimal arithmetic; NULL unless old > 0."""
     n = _col(new).cast(T.DecimalType(24, 12))
     o = _col(old).cast(T.DecimalType(24, 12))
     return F.when(o > 0, ((n - o) * F.lit(100)).cast(T.DecimalType(24, 12)) / o)
 
 
+def mean_parts(c: Column | str) -> Column:
+    """Aggregate: a mean as struct(hundredths, n), not yet divided; values have two decimals."""
+    value = _col(c)
+    total = F.sum((value * 100).cast(T.DecimalType(18, 0))).cast(T.DecimalType(20, 0))
+    return F.when(F.count(value) > 0, F.struct(total.alias("hundredths"), F.count(value).cast(T.DecimalType(10, 0)).alias("n")))
+
+
+def mean_of(parts: Column | str) -> Column:
+    """The mean that ``mean_parts`` stand for."""
+    p = _col(parts)
+    return p["hundredths"] * F.lit(Decimal("0.01")) / p["n"]
+
+
+def growth_of_means(new: Column | str, old: Column | str) -> Column:
+    """Percent change between two means given as parts; NULL unless the old one is positive.
+
+    Means such as 20/3 have no end in decimals. Their growth is therefore one
+    fraction of whole numbers and divided once, so that a growth of exactly
+    30 % is 30 and no hair less. It has 14 places.
+    """
+    n, o = _col(new), _col(old)
+    before = o["hundredths"] * n["n"]
+    change = (n["hundredths"] * o["n"] - before) * 100
+    return F.when(before > 0, change.cast(T.DecimalType(24, 0)) / before.cast(T.DecimalType(22, 0)))
+
+
 def pct_change_double(new: Column | str, old: Column | str) -> Column:
     """Percent change on floating-point figures (GDP); NULL unless old > 0."""
     n = _col(new).cast(T.DoubleType())

@@ -200,7 +200,8 @@ def _economies_fingerprint(df: DataFrame) -> str:
 
 def _fingerprint(df: DataFrame, columns: list[str]) -> str:
     """Count, xor and modular sum of row hashes: equal multisets give equal text."""
-    h = F.xxhash64(*columns)
+    # A hash skips NULLs, so where they stand is hashed along.
+    h = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.bit_xor(h).alias("x"),

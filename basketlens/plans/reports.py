@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.bands import GINI_COMPLETE, GINI_PARTIAL, GINI_SPARSE
-from basketlens.functions.numeric import exact_mean, pct_change, pct_change_double, round_half_up
+from basketlens.functions.numeric import exact_mean, growth_of_means, mean_parts, pct_change, pct_change_double, round_half_up
 from basketlens.operators.profile import approx_table_profile, null_coverage, table_profile
 from basketlens.operators.ranking import top_k
 from basketlens.operators.window import with_previous
@@ -187,13 +187,13 @@ def food_price_yoy(primary: DataFrame, first_year: int = FIRST_YEAR, last_year:
 
 def wage_yoy_by_industry(primary: DataFrame) -> DataFrame:
     """Per industry and year: wage, previous available year and percent change."""
-    wages = with_previous(industry_year_wages(primary), ["industry_name"], "year", ["year", "wage"])
+    wages = with_previous(industry_year_wages(primary), ["industry_name"], "year", ["year", "wage_parts"])
     return wages.select(
         "industry_name",
         F.col("year").cast("int").alias("year"),
         round_half_up("wage", 2).alias("wage"),
         F.col("prev_year").cast("int").alias("prev_year"),
-        round_half_up(pct_change("wage", "prev_wage"), 2).alias("change_pct"),
+        round_half_up(growth_of_means("wage_parts", "prev_wage_parts"), 2).alias("change_pct"),
     )
 
 
@@ -222,14 +222,14 @@ def yearly_purchasing_power(primary: DataFrame, first_year: int = FIRST_YEAR, la
     agg = (
         primary.where(F.col("year").between(first_year, last_year))
         .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("n_pairs"), exact_mean("purchasing_power").alias("mean"))
+        .agg(F.count(F.lit(1)).alias("n_pairs"), exact_mean("purchasing_power").alias("mean"), mean_parts("purchasing_power").alias("parts"))
     )
-    prev = with_previous(agg, [], "year", ["mean"])
+    prev = with_previous(agg, [], "year", ["parts"])
     return prev.select(
         F.col("year").cast("int").alias("year"),
         "n_pairs",
         round_half_up("mean", 2).alias("mean_power"),
-        round_half_up(pct_change("mean", "prev_mean"), 2).alias("change_pct"),
+        round_half_up(growth_of_means("parts", "prev_parts"), 2).alias("change_pct"),
     )
 
 

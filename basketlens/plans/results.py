@@ -30,7 +30,7 @@ from basketlens.functions.bands import (
     WAGE_TREND_DEFAULT,
     band,
 )
-from basketlens.functions.numeric import exact_mean, pct_change, pct_change_double, round_half_up
+from basketlens.functions.numeric import exact_mean, growth_of_means, mean_of, mean_parts, pct_change_double, round_half_up
 from basketlens.operators.aggregate import period_pivot
 from basketlens.operators.window import with_previous
 from basketlens.plans import sql_text as q
@@ -56,19 +56,22 @@ def industry_year_wages(primary: DataFrame, years: Sequence[int] | None = None)
     )
     if years is not None:
         rows = rows.where(F.col("year").isin(*years))
-    return rows.groupBy("year", "industry_name").agg(exact_mean("avg_wage").alias("wage"))
+    return rows.groupBy("year", "industry_name").agg(
+        exact_mean("avg_wage").alias("wage"), mean_parts("avg_wage").alias("wage_parts")
+    )
 
 
 def wage_change(primary: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Per industry: wage in the first and last year, change, percent change, trend."""
     means = industry_year_wages(primary, [first_year, last_year])
-    pivot = period_pivot(means, ["industry_name"], "year", first_year, last_year, "wage", F.max, "w0", "w1")
-    pct = pct_change("w1", "w0")
+    pivot = period_pivot(means, ["industry_name"], "year", first_year, last_year, "wage_parts", F.max, "w0", "w1")
+    pct = growth_of_means("w1", "w0")
+    w0, w1 = mean_of("w0"), mean_of("w1")
     return pivot.select(
         "industry_name",
-        round_half_up("w0", 0).alias("wage_first"),
-        round_half_up("w1", 0).alias("wage_last"),
-        round_half_up(F.col("w1") - F.col("w0"), 0).alias("change_abs"),
+        round_half_up(w0, 0).alias("wage_first"),
+        round_half_up(w1, 0).alias("wage_last"),
+        round_half_up(w1 - w0, 0).alias("change_abs"),
         round_half_up(pct, 2).alias("change_pct"),
         band(pct, WAGE_TREND, WAGE_TREND_DEFAULT).alias("trend"),
     )
@@ -84,7 +87,9 @@ def food_year_power(
     if foods is not None:
         cond = cond & F.col("food_code").isin(*foods)
     return primary.where(cond).groupBy("food_code", "food_name", "year").agg(
-        exact_mean("price").alias("mean_price"), exact_mean("purchasing_power").alias("mean_power")
+        exact_mean("price").alias("mean_price"),
+        exact_mean("purchasing_power").alias("mean_power"),
+        mean_parts("purchasing_power").alias("power_parts"),
     )
 
 
@@ -117,15 +122,16 @@ def power_change(
     """
     means = food_year_power(primary, foods, [first_year, last_year])
     pivot = period_pivot(
-        means, ["food_code", "food_name"], "year", first_year, last_year, "mean_power", F.max, "k0", "k1"
+        means, ["food_code", "food_name"], "year", first_year, last_year, "power_parts", F.max, "k0", "k1"
     )
-    pct = pct_change("k1", "k0")
+    pct = growth_of_means("k1", "k0")
+    k0, k1 = mean_of("k0"), mean_of("k1")
     return pivot.select(
         "food_code",
         "food_name",
-        round_half_up("k0", 2).alias("power_first"),
-        round_half_up("k1", 2).alias("power_last"),
-        round_half_up(F.col("k1") - F.col("k0"), 2).alias("change"),
+        round_half_up(k0, 2).alias("power_first"),
+        round_half_up(k1, 2).alias("power_last"),
+        round_half_up(k1 - k0, 2).alias("change"),
         round_half_up(pct, 2).alias("change_pct"),
         band(pct, POWER_TREND, POWER_TREND_DEFAULT).alias("trend"),
     )
@@ -138,15 +144,15 @@ def food_year_prices(primary: DataFrame, first_year: int, last_year: int) -> Dat
             F.col("price").isNotNull() & (F.col("price") > 0) & F.col("year").between(first_year, last_year)
         )
         .groupBy("food_code", "food_name", "year")
-        .agg(exact_mean("price").alias("mean_price"))
+        .agg(exact_mean("price").alias("mean_price"), mean_parts("price").alias("price_parts"))
     )
 
 
 def food_price_changes(primary: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Per food and year: mean price, previous available year and percent change."""
     prices = food_year_prices(primary, first_year, last_year)
-    prev = with_previous(prices, ["food_code"], "year", ["year", "mean_price"])
-    return prev.withColumn("change", pct_change("mean_price", "prev_mean_price"))
+    prev = with_previous(prices, ["food_code"], "year", ["year", "mean_price", "price_parts"])
+    return prev.withColumn("change", growth_of_means("price_parts", "prev_price_parts"))
 
 
 def food_inflation(
@@ -190,17 +196,20 @@ def yearly_means(
         cond = cond & F.col("price").isNotNull() & (F.col("price") > 0)
         cond = cond & F.col("avg_wage").isNotNull() & (F.col("avg_wage") > 0)
     return primary.where(cond).groupBy("year").agg(
-        exact_mean("price").alias("mean_price"), exact_mean("avg_wage").alias("mean_wage")
+        exact_mean("price").alias("mean_price"),
+        exact_mean("avg_wage").alias("mean_wage"),
+        mean_parts("price").alias("price_parts"),
+        mean_parts("avg_wage").alias("wage_parts"),
     )
 
 
 def price_wage_growth_gap(primary: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Per year after the first: price and wage growth, their gap and a band."""
-    means = with_previous(yearly_means(primary, first_year, last_year), [], "year", ["mean_price", "mean_wage"])
-    price_growth = pct_change("mean_price", "prev_mean_price")
-    wage_growth = pct_change("mean_wage", "prev_mean_wage")
+    means = with_previous(yearly_means(primary, first_year, last_year), [], "year", ["price_parts", "wage_parts"])
+    price_growth = growth_of_means("price_parts", "prev_price_parts")
+    wage_growth = growth_of_means("wage_parts", "prev_wage_parts")
     gap = price_growth - wage_growth
-    return means.where(F.col("prev_mean_price").isNotNull() & F.col("prev_mean_wage").isNotNull()).select(
+    return means.where(F.col("prev_price_parts").isNotNull() & F.col("prev_wage_parts").isNotNull()).select(
         F.col("year").cast("int").alias("year"),
         round_half_up("mean_price", 2).alias("mean_price"),
         round_half_up("mean_wage", 2).alias("mean_wage"),
@@ -234,7 +243,7 @@ def gdp_wage_price_growth(
     # Wage and price growth run over the distinct joined years, so two GDP
     # rows of one year share the growth against the previous joined year.
     years = yearly_means(primary, first_year, last_year).join(gdp.select("year").distinct(), "year")
-    grown = with_previous(years, [], "year", ["mean_wage", "mean_price"])
+    grown = with_previous(years, [], "year", ["wage_parts", "price_parts"])
     prev = grown.join(gdp, "year")
     return prev.select(
         F.col("year").cast("int").alias("year"),
@@ -242,8 +251,8 @@ def gdp_wage_price_growth(
         round_half_up("mean_wage", 2).alias("mean_wage"),
         round_half_up("mean_price", 2).alias("mean_price"),
         round_half_up("gdp_growth", 2).alias("gdp_growth"),
-        round_half_up(pct_change("mean_wage", "prev_mean_wage"), 2).alias("wage_growth"),
-        round_half_up(pct_change("mean_price", "prev_mean_price"), 2).alias("price_growth"),
+        round_half_up(growth_of_means("wage_parts", "prev_wage_parts"), 2).alias("wage_growth"),
+        round_half_up(growth_of_means("price_parts", "prev_price_parts"), 2).alias("price_growth"),
     )
 
 
@@ -265,12 +274,12 @@ def _comovement_stats(
     """
     means = yearly_means(primary, first_year, last_year, positive_only=False)
     joined = gdp_rows.join(F.broadcast(means), "year").withColumn("_order", F.struct("year", "gdp"))
-    prev = with_previous(joined, list(keys), "_order", ["gdp", "mean_wage", "mean_price"])
+    prev = with_previous(joined, list(keys), "_order", ["gdp", "wage_parts", "price_parts"])
     growth = prev.select(
         *keys,
         pct_change_double("gdp", "prev_gdp").alias("g"),
-        pct_change("mean_wage", "prev_mean_wage").alias("w"),
-        pct_change("mean_price", "prev_mean_price").alias("p"),
+        growth_of_means("wage_parts", "prev_wage_parts").alias("w"),
+        growth_of_means("price_parts", "prev_price_parts").alias("p"),
     ).where(F.col("g").isNotNull() & F.col("w").isNotNull() & F.col("p").isNotNull())
     t = F.lit(threshold)
     fast = F.col("g") > t

@@ -51,6 +51,17 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+# Starts the tag of a commit that replaced the whole table, and with it all earlier batches.
+WHOLE = "whole:"
+
+
+def _valid_batches(written: list[Row]) -> set[str]:
+    """Batch tags from the newest whole write on; ``written`` has (version, batch) of every commit."""
+    tagged = [r for r in written if r.batch is not None]
+    start = max((r.version for r in tagged if r.batch.startswith(WHOLE)), default=0)
+    return {r.batch.removeprefix(WHOLE) for r in tagged if r.version >= start and r.batch != WHOLE}
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -64,7 +75,12 @@ class Commit:
 
     @property
     def batches(self) -> set[str]:
-        return {r.batch for r in self.rows if r.batch}
+        return {r.batch.removeprefix(WHOLE) for r in self.rows if r.batch and r.batch != WHOLE}
+
+    @property
+    def whole(self) -> bool:
+        """Whether this version replaced the whole table."""
+        return any(r.batch is not None and r.batch.startswith(WHOLE) for r in self.rows)
 
     def parts(self) -> dict[str | None, str]:
         return {r.part: r.path for r in self.rows}
@@ -101,14 +117,14 @@ class TableStore:
             return
         # One aggregate row (newest version, distinct batch tags), then only
         # the rows of the newest version: the log is never gathered in one task.
-        summary = log.agg(F.max("version").alias("top"), F.collect_set("batch").alias("batches")).first()
+        summary = log.agg(F.max("version").alias("top"), F.collect_set(F.struct("version", "batch")).alias("written")).first()
         if summary is None or summary.top is None:
             self._latest[name], self._batches[name] = None, set()
             return
         current = log.where(F.col("version") == summary.top).collect()
         schema = T.StructType.fromJson(json.loads(current[0].schema_json))
         self._latest[name] = Commit(int(summary.top), current, schema, current[0].partition_by)
-        self._batches[name] = set(summary.batches)
+        self._batches[name] = _valid_batches(summary.written)
 
     def refresh(self, name: str | None = None) -> None:
         """Forget cached commit-log reads (of one table, or of all)."""
@@ -125,7 +141,7 @@ class TableStore:
         return self._latest[name]
 
     def batches(self, name: str) -> set[str]:
-        """Every batch tag ever committed to the table."""
+        """Tags of the batches that the table holds: those committed since it was last written as a whole."""
         if name not in self._batches:
             self._load(name)
         return set(self._batches[name])
@@ -139,7 +155,10 @@ class TableStore:
         committed = [Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), r))) for r in rows]
         commit = Commit(rows[0][0], committed, schema, rows[0][6])
         self._latest[name] = commit
-        self._batches.setdefault(name, set()).update(commit.batches)
+        held = self._batches.setdefault(name, set())
+        if commit.whole:
+            held.clear()
+        held.update(commit.batches)
         return commit
 
     # -- reading ----------------------------------------------------------
@@ -205,7 +224,7 @@ class TableStore:
             parts = [(None, run_dir, 0)]
         now = datetime.now(timezone.utc)
         schema_json = df.schema.json()
-        rows = [(version, p, path, n, batch, schema_json, partition_by, now) for p, path, n in parts]
+        rows = [(version, p, path, n, WHOLE + (batch or ""), schema_json, partition_by, now) for p, path, n in parts]
         return self._append_commit(name, rows, df.schema)
 
     def replace_parts(

@@ -79,7 +79,9 @@ class MergeByKey:
         batch = batch.persist()
         try:
             years = sorted(r.year for r in batch.select("year").distinct().collect())
-            if tag not in self.store.batches(self.table) and years:
+            # A first batch without rows still makes the (empty) table, so that it can be read.
+            wanted = bool(years) or not self.store.exists(self.table)
+            if tag not in self.store.batches(self.table) and wanted:
                 if self.store.exists(self.table):
                     stored = self.store.read(self.table).where(F.col("year").isin(*years))
                     kept = stored.join(batch.select(*self.keys), self.keys, "left_anti")
@@ -87,7 +89,7 @@ class MergeByKey:
                 else:
                     merged = batch
                 self.store.replace_parts(self.table, merged, "year", years, batch=tag)
-            if self.after is not None and years:
+            if self.after is not None and wanted:
                 self.after(years, tag)
         finally:
             batch.unpersist()

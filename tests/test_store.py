@@ -18,7 +18,7 @@ def test_write_read_and_versions(spark, scratch_dir):
     commit = store.latest("t")
     assert commit.version == 2 and commit.n_rows == 1
     assert [tuple(r) for r in store.read("t").collect()] == [(2008, "c", 3)]
-    assert store.batches("t") == {"b1", "b2"}
+    assert store.batches("t") == {"b2"}  # the second write replaced what the first one held
     assert store.read("t").columns == ["year", "k", "v"]
 
 
