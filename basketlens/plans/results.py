@@ -350,25 +350,18 @@ def gdp_comovement_by_country(
 
 
 def wage_change_sql(first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR, primary_sql: str = PRIMARY_SQL) -> str:
+    """Both ends in one grouping; an industry that lacks one of them has no change."""
+    start, end = (q.mean(f"CASE WHEN year = {year} THEN avg_wage END") for year in (first_year, last_year))
+    growth = q.pct("ends.later", "ends.earlier")
     body = f"""
-WITH m AS (
-    SELECT year, industry_name, {q.mean('avg_wage')} AS wage
-    FROM primary_rows
-    WHERE year IN ({first_year}, {last_year}) AND avg_wage IS NOT NULL AND avg_wage > 0
-      AND industry_name IS NOT NULL
-    GROUP BY year, industry_name
-), v AS (
-    SELECT industry_name,
-           max(CASE WHEN year = {first_year} THEN wage END) AS w0,
-           max(CASE WHEN year = {last_year} THEN wage END) AS w1
-    FROM m GROUP BY industry_name
-    HAVING max(CASE WHEN year = {first_year} THEN wage END) IS NOT NULL
-       AND max(CASE WHEN year = {last_year} THEN wage END) IS NOT NULL
-)
-SELECT industry_name, {q.rnd('w0', 0)} AS wage_first, {q.rnd('w1', 0)} AS wage_last,
-       {q.rnd('w1 - w0', 0)} AS change_abs, {q.rnd(q.pct('w1', 'w0'), 2)} AS change_pct,
-       {q.band(q.pct('w1', 'w0'), WAGE_TREND, WAGE_TREND_DEFAULT)} AS trend
-FROM v
+SELECT ends.industry_name,
+       {q.rnd('ends.earlier', 0)} AS wage_first,
+       {q.rnd('ends.later', 0)} AS wage_last,
+       {q.rnd('ends.later - ends.earlier', 0)} AS change_abs,
+       {q.rnd(growth, 2)} AS change_pct,
+       {q.band(growth, WAGE_TREND, WAGE_TREND_DEFAULT)} AS trend
+FROM (SELECT industry_name, {start} AS earlier, {end} AS later FROM primary_rows GROUP BY industry_name) AS ends
+WHERE ends.later - ends.earlier IS NOT NULL
 """
     return q.over_stages(body, primary_sql)
 

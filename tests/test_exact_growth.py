@@ -54,3 +54,11 @@ def test_a_whole_write_forgets_earlier_batches(spark, scratch_dir):
     store.write("t", rows, partition_by="year", batch="third")
     for reader in (store, TableStore(spark, scratch_dir)):
         assert reader.batches("t") == {"third"}
+
+
+def test_wage_change_of_known_rows(spark):
+    wages = [("A", 2006, "20000.00"), ("A", 2018, "30000.00"), ("B", 2006, "30000.00"), ("B", 2018, "30000.00"), ("C", 2006, "1.00")]
+    rows = [(y, i, Decimal(w)) for i, y, w in wages]
+    primary = spark.createDataFrame(rows, "year int, industry_name string, avg_wage decimal(18,2)")
+    found = {r.industry_name: (r.wage_first, r.wage_last, r.change_abs, r.change_pct) for r in results.wage_change(primary).collect()}
+    assert found == {"A": (20000, 30000, 10000, 50), "B": (30000, 30000, 0, 0)}
