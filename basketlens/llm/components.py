@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.storage import write_and_reread
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, write: Callable[[DataFrame, str], DataFrame] = write_and_reread) -> DataFrame:
     """Map every node of ``edges`` (a long, b long) to the smallest node it reaches.
 
     Returns (node, root) for nodes with at least one edge to another node.
@@ -16,13 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     small-star steps) until the edge table no longer changes; it never grows,
     and each step is written, so a lost executor costs one step at most. Hubs
     are safe: minima are combined before the shuffle, and the joins can split.
+    ``write`` writes a table under a name and returns it as read again.
     """
     a, b = F.col("a"), F.col("b")
     table = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    table = write_and_reread(table, "components")
+    table = write(table, "components")
     seen = _digest(table)
     while seen[0]:
-        table = write_and_reread(_small_star(_large_star(table)), "components")
+        table = write(_small_star(_large_star(table)), "components")
         now = _digest(table)
         if now == seen:
             break
