@@ -24,12 +24,15 @@ from basketlens.llm.sample_pages import MARK, PageMaker
 TRAINING_PAGES = 500
 PAGES_AT_A_TIME = 400
 
-UNSEEN = "script|style|noscript|template|title|textarea|select|button|iframe|svg|object|canvas|math|audio|video"
+# Elements with raw text, which hold no tags and run to the end of the page if their end tag is missing.
+RAW = "script|style|textarea|title|iframe"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*+(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:"[^"]*+"[^>"']*+|'[^']*+'[^>"']*+)*+)>|<[!?][^>]*+>""",
     re.S | re.I,
 )
+# Elements that hold no text of the page, though tags.
+UNSEEN = frozenset("noscript template select button svg object canvas math audio video".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -76,10 +79,20 @@ class Nodes:
         self.inputs.append(0)
         return len(self.parent) - 1
 
+    def _cut(self, n_nodes: int, n_runs: int) -> None:
+        """Forget all nodes and text runs after the first ones."""
+        for values in (self.parent, self.depth, self.tag, self.aside, self.main, self.inputs):
+            del values[n_nodes:]
+        for values in (self.run_node, self.run_text, self.run_linked):
+            del values[n_runs:]
+
     def add_page(self, html: str) -> None:
         stack = [self._open("", -1, "")]
         pieces: list[str] = []
         linked, in_link, at = 0, False, 0
+        # Open unseen elements, with what there was before each. Their end tag restores that; without one
+        # before their parent ends, what follows them is text of the page.
+        unseen: list[tuple] = []
 
         def end_run() -> None:
             nonlocal linked
@@ -104,15 +117,30 @@ class Nodes:
             if tag in BLOCKS:
                 end_run()
                 if not closing:
-                    if len(stack) > 1 and self.tag[stack[-1]] == "p":
+                    if len(stack) > (unseen[-1][1] if unseen else 1) and self.tag[stack[-1]] == "p":
                         stack.pop()
                     while len(stack) > 1 and tag in ENDED_BY.get(self.tag[stack[-1]], ()):
                         stack.pop()
+                    while unseen and unseen[-1][1] > len(stack):
+                        unseen.pop()
                     stack.append(self._open(tag, stack[-1], attributes))
                 elif any(self.tag[n] == tag for n in reversed(stack)):
                     while self.tag[stack.pop()] != tag:
                         pass
+                    while unseen and unseen[-1][1] > len(stack):
+                        unseen.pop()
                     in_link = False
+            elif tag in UNSEEN:
+                if not closing and not attributes.endswith("/"):
+                    sizes = len(self.parent), len(self.run_node), self.inputs[stack[-1]]
+                    unseen.append((tag, len(stack), sizes, pieces[:], linked, in_link))
+                elif closing and any(u[0] == tag for u in unseen):
+                    while unseen[-1][0] != tag:
+                        unseen.pop()
+                    _, depth, sizes, pieces[:], linked, in_link = unseen.pop()
+                    del stack[depth:]
+                    self._cut(*sizes[:2])
+                    self.inputs[stack[-1]] = sizes[2]
             elif tag == "a":
                 in_link = not closing
             elif tag == "br":

@@ -171,3 +171,22 @@ def test_odd_pages(spark):
     found = {r.id: r for r in html_extraction.extract_text(rows).collect()}
     assert found[3].text == "A & B\n\nOne, two three. Four <p>.\n\nFive, six and seven."
     assert found[0].text == found[1].text == "" and all(r.n_chars == len(r.text) for r in found.values())
+
+
+def runs_of(page):
+    nodes = html_extraction.Nodes()
+    nodes.add_page(page)
+    return nodes.run_text
+
+
+@pytest.mark.parametrize("tag", ["button", "video", "audio", "canvas", "select", "svg", "object", "noscript", "video-player", "title-bar"])
+def test_elements_without_end_tag_leave_the_rest_of_the_page(tag):
+    after = ["One.", "Two.", "Three."]
+    assert runs_of(f"<div><p>One.</p><{tag} id=x><p>Two.</p></div><p>Three.</p>") == after
+    assert runs_of(f"<p>One.<{tag} id=x></p><p>Two.<p>Three.<{tag}></{tag}>") == after
+
+
+def test_unseen_elements_are_left_out():
+    assert runs_of("<p>One <button><div>Share<p>it</div></button>two <svg><title>x</title><text>y</text></svg>three.</p><p>Four.") == ["One two three.", "Four."]
+    assert runs_of("<p>One.<video><object>a</video><p>Two.<button>b<button>c</button></p><script>if (a<b) '</p>'</script >Three.") == ["One.", "Two.b", "Three."]
+    assert runs_of("One.<textarea><p>typed") == ["One."]
