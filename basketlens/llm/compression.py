@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 16_384
 LEVEL = 3
 # From so many bytes on: lowest and highest ratio of raw to compressed bytes that prose reaches.
-# Short texts give the compressor little to refer to, and frames have a fixed cost.
+# Short texts give the compressor little to refer to, and frames have a fixed cost. From 400 bytes on, the lowest
+# ratios lie between those of base64 in lines (1.18 at 500 bytes, 1.26 at 1,000, 1.31 at 4,000) and of Chinese
+# prose (1.24 at 400 bytes, 1.38 at 700), which compresses least.
 BANDS = (
     (0, 0.0, 3.0),
     (200, 1.05, 3.5),
-    (1_000, 1.2, 4.5),
+    (400, 1.19, 3.5),
+    (500, 1.24, 3.5),
+    (700, 1.3, 3.5),
+    (1_000, 1.35, 4.5),
     (4_000, 1.4, 6.0),
     (16_000, 1.5, 7.0),
     (100_000, 1.6, 9.0),

@@ -1,5 +1,6 @@
 """Operators that judge or count single texts, against plain re-computations and held-out rows."""
 
+import base64
 import os
 import random
 import re
@@ -124,6 +125,21 @@ def test_compression_bands_reject_repetitive_and_random_text():
     assert not kept(formulaic) or compression.assess(formulaic, compress)[7] < 7
 
 
+def test_compression_bands_part_short_encoded_text_from_prose():
+    rng = random.Random(8)
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for size in [*range(400, 800, 50), *range(800, 4001, 100)]:
+        # Random bytes made up for the test.
+        encoded = base64.encodebytes(rng.randbytes(size))[:size].decode()
+        assert not compression.assess(encoded, compress)[6]
+    prose = (
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。 人人有资格享有本宣言所载的一切权利和自由,不分种族、肤色、性别、语言、"
+        "宗教、政治或其他见解、国籍或社会出身、财产、出生或其他身份等任何区别。 人人有权享有生命、自由和人身安全。 任何人不得使为奴隶或奴役;一切形式的奴隶制度和奴隶买卖,"
+        "均应予以禁止。 任何人不得加以酷刑,或施以残忍的、不人道的或侮辱性的待遇或刑罚。 人人在任何地方有权被承认在法律前的人格。"
+    ).encode()
+    assert all(compression.in_band(n, len(compress(prose[:n]))) for n in range(400, len(prose), 20))
+
+
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 
 
