@@ -127,6 +127,46 @@ def test_many_edited_copies_of_a_line_form_one_group(spark):
     assert found.where("text != ''").count() <= 30
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def edited_lines(rng, n):
+    """Pairs of a made-up line of 5 to 40 words and a copy with changed words that is still similar."""
+    vocabulary = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 9))) for _ in range(3000)]
+    while n:
+        line = rng.choices(vocabulary, k=rng.randint(5, 40))
+        copy = line[:]
+        for _ in range(rng.randint(1, max(1, len(line) // 8))):
+            copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
+        a, b = " ".join(line), " ".join(copy)
+        if a != b and edits(a, b) <= 0.2 * max(len(a), len(b)):
+            n -= 1
+            yield a, b
+
+
+def test_similar_lines_of_all_lengths_are_found(spark):
+    pairs = list(edited_lines(random.Random(12), 400))
+    rows = [(i, t) for i, t in enumerate(t for pair in pairs for t in pair)]
+    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    removed = {r.doc_id for r in found.where("n_lines_removed > 0").collect()}
+    assert all(i % 2 for i in removed) and len(removed) >= 0.97 * len(pairs)
+
+
+def test_copies_without_many_spaces_are_removed(spark):
+    lines = ["share this article", "one\ttwo\tthree\tfour\tfive", "今天早上下了一场大雨,街上的行人都撑着伞匆匆走过。", "https://example.com/articles/2020/1234"]
+    near = ["one\ttwo\tthree\tfour\tfivo", "今天早上下了一场大雨,街上的行人都打着伞匆匆走过。"]
+    other = "https://example.com/articles/2020/1235"
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines, *near, other, "short"])), (3, "short")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(docs).collect()}
+    assert found == {1: "\n".join(lines), 2: f"{other}\nshort", 3: "short"}
+
+
 @pytest.mark.parametrize("capacities", [(100,), (50, 100, 400)])
 def test_packing_holds_everything_once(spark, capacities):
     rng = random.Random(4)
