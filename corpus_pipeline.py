@@ -36,17 +36,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return reduced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which differs for all rows of a table read from Parquet files, whatever their ids are."""
+    return docs.withColumn("_row", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group."""
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group: that with the smallest id, and one without an id only if none has any."""
+    keyed = with_row_keys(docs)
+    ranked = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("rank"), "text")
+    groups = near_duplicates(ranked, id_col="rank", shingle_words=4, max_bits=4)
+    first = groups.where(F.col("rank._row") == F.col("component_id._row")).select("rank._row")
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is taken from benchmark items."""
-    found = find_contamination(docs, spark.read.parquet(path_join(sf_dir, "benchmark.parquet")))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which a twentieth or more is taken from benchmark items, with or without an id."""
+    keyed = with_row_keys(docs)
+    found = find_contamination(keyed, spark.read.parquet(path_join(sf_dir, "benchmark.parquet")), id_col="_row")
+    return keyed.join(found.where("contaminated").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
