@@ -12,8 +12,11 @@ from basketlens.session import build_session
 def _job_names() -> list[str]:
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and params[:2] == ["spark", "raw_dir"] and name != "store_for":
+        signature = inspect.signature(fn)
+        params = list(signature.parameters)
+        free = all(signature.parameters[p].default is not inspect.Parameter.empty for p in params[2:])
+        runs_alone = params[:2] == ["spark", "raw_dir"] and free and signature.return_annotation == "DataFrame"
+        if fn.__module__ == jobs.__name__ and runs_alone and not name.startswith("_"):
             names.append(name)
     return sorted(names)
 

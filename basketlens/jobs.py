@@ -1,9 +1,11 @@
 """Job entry points: each takes a session and a folder of raw tables.
 
-A job reads the raw tables it needs with their declared schemas, runs the
-analysis, and returns a DataFrame. Jobs that produce stage or result tables
-also write them to the table store (see ``basketlens.sources.store``) under
-the session's warehouse folder and return the table as written.
+Jobs about the raw data read the raw tables with their declared schemas.
+Results and reports read the stored stage tables; these are built first where
+they are missing or their raw tables have changed (see
+``basketlens.plans.refresh``). Jobs that produce stage or result tables write them
+to the table store (see ``basketlens.sources.store``) under the session's warehouse
+folder and return the table as written.
 
 The warehouse folder is ``spark.basketlens.warehouse`` when set, otherwise a
 folder inside ``spark.checkpoint.dir``; each raw folder gets its own
@@ -18,18 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.plans import codebooks, diagnostics, primary, reports, results, secondary
+from basketlens.plans.incremental import PRIMARY_TABLE, SECONDARY_TABLE
+from basketlens.plans.refresh import StoredTables, refresh_stale
 from basketlens.session import path_join, warehouse_root
 from basketlens.settings import PrimaryParams, SecondaryParams
-from basketlens.sources.raw import RawTables, require_valid_schemas, schema_report
+from basketlens.sources.raw import RawTables, schema_report
 from basketlens.sources.store import TableStore
 
-# Names of the stage and result tables in the store.
-PRIMARY_TABLE = "build_primary"
-SECONDARY_TABLE = "build_secondary"
-# Keys that order rows within a year when stage tables are written.
-PRIMARY_CLUSTER = ("food_code", "industry_name")
-SECONDARY_CLUSTER = ("country",)
-
 
 def store_for(spark: SparkSession, raw_dir: str) -> TableStore:
     """The table store that holds tables built from ``raw_dir``."""
@@ -52,10 +49,13 @@ def secondary_frame(spark: SparkSession, raw_dir: str, params: SecondaryParams =
     return secondary.build_secondary(raw.countries(), raw.economies(), params)
 
 
-def _write_and_read(
-    store: TableStore, name: str, df: DataFrame, partition_by: str | None = None, cluster_by: tuple[str, ...] = ()
-) -> DataFrame:
-    store.write(name, df, partition_by=partition_by, cluster_by=cluster_by)
+def stored_tables(spark: SparkSession, raw_dir: str) -> StoredTables:
+    """Stage and result tables of ``raw_dir``, kept up to date with its files."""
+    return StoredTables(RawTables(spark, raw_dir), store_for(spark, raw_dir))
+
+
+def _write_and_read(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    store.write(name, df)
     return store.read(name)
 
 
@@ -63,9 +63,18 @@ def _write_and_read(
 
 def build_primary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the wage-by-food fact table (partitioned by year)."""
-    raw = RawTables(spark, raw_dir)
-    require_valid_schemas(spark, raw, ["payroll", "payroll_branch", "payroll_unit", "price", "price_category"])
-    return _write_and_read(store_for(spark, raw_dir), PRIMARY_TABLE, primary_frame(spark, raw_dir), "year", PRIMARY_CLUSTER)
+    tables = stored_tables(spark, raw_dir)
+    tables.build_primary()
+    return tables.store.read(PRIMARY_TABLE)
+
+
+def fold_into_primary(
+    spark: SparkSession, raw_dir: str, payroll_batch: DataFrame, price_batch: DataFrame, batch_id: str | None = None
+) -> DataFrame:
+    """Fold new payroll and price rows into the fact table that ``build_primary`` stored; return it."""
+    tables = stored_tables(spark, raw_dir)
+    tables.maintainer().fold(payroll_batch, price_batch, batch_id)
+    return tables.store.read(PRIMARY_TABLE)
 
 
 def build_primary_custom(
@@ -79,16 +88,16 @@ def build_primary_custom(
     """Build and store the fact table for a chosen span and minimum group sizes."""
     params = PrimaryParams(first_year, last_year, min_wage_rows, min_price_rows)
     name = f"build_primary_{first_year}_{last_year}_{min_wage_rows}_{min_price_rows}"
-    return _write_and_read(store_for(spark, raw_dir), name, primary_frame(spark, raw_dir, params), "year", PRIMARY_CLUSTER)
+    tables = stored_tables(spark, raw_dir)
+    tables.build_primary(params, name)
+    return tables.store.read(name)
 
 
 def build_secondary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the European macro table (partitioned by year)."""
-    raw = RawTables(spark, raw_dir)
-    require_valid_schemas(spark, raw, ["countries", "economies"])
-    return _write_and_read(
-        store_for(spark, raw_dir), SECONDARY_TABLE, secondary_frame(spark, raw_dir), "year", SECONDARY_CLUSTER
-    )
+    tables = stored_tables(spark, raw_dir)
+    tables.build_secondary()
+    return tables.store.read(SECONDARY_TABLE)
 
 
 def wage_yearly_means(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -105,75 +114,78 @@ def food_price_yearly_means(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- result tables ------------------------------------------------------------
 
+def _result(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    tables = stored_tables(spark, raw_dir)
+    tables.build_result(name)
+    return tables.store.read(name)
+
+
 def wage_change_by_industry(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First-versus-last wage change per industry with trend; stored as a result table."""
-    df = results.wage_change(primary_frame(spark, raw_dir))
-    return _write_and_read(store_for(spark, raw_dir), "wage_change_by_industry", df)
+    return _result(spark, raw_dir, "wage_change_by_industry")
 
 
 def purchasing_power_change(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Purchasing power change of milk and bread with trend; stored as a result table."""
-    df = results.power_change(primary_frame(spark, raw_dir))
-    return _write_and_read(store_for(spark, raw_dir), "purchasing_power_change", df)
+    return _result(spark, raw_dir, "purchasing_power_change")
 
 
 def food_inflation_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Foods ranked by mean yearly price change with inflation band; stored."""
-    df = results.food_inflation(primary_frame(spark, raw_dir))
-    return _write_and_read(store_for(spark, raw_dir), "food_inflation_ranking", df)
+    return _result(spark, raw_dir, "food_inflation_ranking")
 
 
 def price_wage_growth_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Yearly price-minus-wage growth gap with living-standard band; stored."""
-    df = results.price_wage_growth_gap(primary_frame(spark, raw_dir))
-    return _write_and_read(store_for(spark, raw_dir), "price_wage_growth_gap", df)
+    return _result(spark, raw_dir, "price_wage_growth_gap")
 
 
 def gdp_wage_price_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Home-country GDP next to mean wage and price, with yearly growth; stored."""
-    df = results.gdp_wage_price_growth(primary_frame(spark, raw_dir), secondary_frame(spark, raw_dir))
-    return _write_and_read(store_for(spark, raw_dir), "gdp_wage_price_growth", df)
+    return _result(spark, raw_dir, "gdp_wage_price_growth")
 
 
 def gdp_comovement_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One-row GDP co-movement summary; stored as a result table."""
-    df = results.gdp_comovement(primary_frame(spark, raw_dir), secondary_frame(spark, raw_dir))
-    return _write_and_read(store_for(spark, raw_dir), "gdp_comovement_summary", df)
+    return _result(spark, raw_dir, "gdp_comovement_summary")
 
 
 # -- parameterised variants ---------------------------------------------------
 
+def _stages(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame]:
+    tables = stored_tables(spark, raw_dir)
+    return tables.primary(), tables.secondary()
+
+
 def wage_change_custom_years(spark: SparkSession, raw_dir: str, first_year: int = 2008, last_year: int = 2016) -> DataFrame:
     """First-versus-last wage change per industry for a chosen pair of years."""
     if not first_year < last_year:
         raise ValueError("first_year must be before last_year")
-    return results.wage_change(primary_frame(spark, raw_dir), first_year, last_year)
+    return results.wage_change(stored_tables(spark, raw_dir).primary(), first_year, last_year)
 
 
 def inflation_ranking_custom_period(
     spark: SparkSession, raw_dir: str, first_year: int = 2008, last_year: int = 2016, min_changes: int = 4
 ) -> DataFrame:
     """Food inflation ranking over a chosen span with a chosen minimum of changes."""
-    return results.food_inflation(primary_frame(spark, raw_dir), first_year, last_year, min_changes)
+    return results.food_inflation(stored_tables(spark, raw_dir).primary(), first_year, last_year, min_changes)
 
 
 def gdp_comovement_custom_threshold(spark: SparkSession, raw_dir: str, threshold: float = 3) -> DataFrame:
     """GDP co-movement summary with a chosen strong-growth threshold."""
-    return results.gdp_comovement(
-        primary_frame(spark, raw_dir), secondary_frame(spark, raw_dir), threshold=threshold
-    )
-
+    return results.gdp_comovement(*_stages(spark, raw_dir), threshold=threshold)
 
 
 def gdp_comovement_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
     """GDP co-movement summary for every country of the macro table, one row per country."""
-    return results.gdp_comovement_by_country(primary_frame(spark, raw_dir), secondary_frame(spark, raw_dir))
+    return results.gdp_comovement_by_country(*_stages(spark, raw_dir))
+
 
 def price_wage_growth_gap_custom_period(
     spark: SparkSession, raw_dir: str, first_year: int = 2008, last_year: int = 2016
 ) -> DataFrame:
     """Price-minus-wage growth gap with living-standard band over a chosen span."""
-    return results.price_wage_growth_gap(primary_frame(spark, raw_dir), first_year, last_year)
+    return results.price_wage_growth_gap(stored_tables(spark, raw_dir).primary(), first_year, last_year)
 
 
 def power_change_custom_years(
@@ -182,7 +194,7 @@ def power_change_custom_years(
     """Purchasing-power change of milk and bread between two chosen years, with trend."""
     if not first_year < last_year:
         raise ValueError("first_year must be before last_year")
-    return results.power_change(primary_frame(spark, raw_dir), first_year=first_year, last_year=last_year)
+    return results.power_change(stored_tables(spark, raw_dir).primary(), first_year=first_year, last_year=last_year)
 
 
 def regional_price_means(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -203,102 +215,102 @@ def gdp_wage_price_growth_custom_country(spark: SparkSession, raw_dir: str, coun
     Without ``country`` the first country of the macro table (binary order)
     is used.
     """
-    sec = secondary_frame(spark, raw_dir)
-    chosen = country if country is not None else first_european_country(sec)
-    return results.gdp_wage_price_growth(primary_frame(spark, raw_dir), sec, chosen if chosen is not None else "")
+    fact, macro = _stages(spark, raw_dir)
+    chosen = country if country is not None else first_european_country(macro)
+    return results.gdp_wage_price_growth(fact, macro, chosen if chosen is not None else "")
 
 
 def purchasing_power_endpoints(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean price and purchasing power of milk and bread in the first and last year."""
-    return results.purchasing_power_endpoints(primary_frame(spark, raw_dir))
+    return results.purchasing_power_endpoints(stored_tables(spark, raw_dir).primary())
 
 
 def power_change_all_foods(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Purchasing power change with trend for every food."""
-    return results.power_change(primary_frame(spark, raw_dir), foods=None)
+    return results.power_change(stored_tables(spark, raw_dir).primary(), foods=None)
 
 
 def power_change_by_industry_food(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Purchasing power change per industry and food between the first and last year."""
-    return reports.power_change_by_industry_food(primary_frame(spark, raw_dir))
+    return reports.power_change_by_industry_food(stored_tables(spark, raw_dir).primary())
 
 
 # -- reports over the stage tables ------------------------------------------
 
 def primary_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.primary_profile(primary_frame(spark, raw_dir))
+    return reports.primary_profile(stored_tables(spark, raw_dir).primary())
 
 
 def primary_profile_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.primary_profile_approx(primary_frame(spark, raw_dir))
+    return reports.primary_profile_approx(stored_tables(spark, raw_dir).primary())
 
 
 def secondary_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.secondary_profile(secondary_frame(spark, raw_dir))
+    return reports.secondary_profile(stored_tables(spark, raw_dir).secondary())
 
 
 def secondary_profile_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.secondary_profile_approx(secondary_frame(spark, raw_dir))
+    return reports.secondary_profile_approx(stored_tables(spark, raw_dir).secondary())
 
 
 def secondary_null_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.secondary_null_coverage(secondary_frame(spark, raw_dir))
+    return reports.secondary_null_coverage(stored_tables(spark, raw_dir).secondary())
 
 
 def secondary_coverage_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.secondary_coverage_by_country(secondary_frame(spark, raw_dir))
+    return reports.secondary_coverage_by_country(stored_tables(spark, raw_dir).secondary())
 
 
 def gini_coverage_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.gini_coverage_by_country(secondary_frame(spark, raw_dir))
+    return reports.gini_coverage_by_country(stored_tables(spark, raw_dir).secondary())
 
 
 def year_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.year_coverage(primary_frame(spark, raw_dir), secondary_frame(spark, raw_dir))
+    return reports.year_coverage(*_stages(spark, raw_dir))
 
 
 def top_industries_by_wage(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.top_industries(primary_frame(spark, raw_dir))
+    return reports.top_industries(stored_tables(spark, raw_dir).primary())
 
 
 def top_foods_by_price(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.top_foods(primary_frame(spark, raw_dir))
+    return reports.top_foods(stored_tables(spark, raw_dir).primary())
 
 
 def top_industries_every_year(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.top_industries_every_year(primary_frame(spark, raw_dir))
+    return reports.top_industries_every_year(stored_tables(spark, raw_dir).primary())
 
 
 def top_foods_every_year(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.top_foods_every_year(primary_frame(spark, raw_dir))
+    return reports.top_foods_every_year(stored_tables(spark, raw_dir).primary())
 
 
 def food_price_yoy(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.food_price_yoy(primary_frame(spark, raw_dir))
+    return reports.food_price_yoy(stored_tables(spark, raw_dir).primary())
 
 
 def wage_yoy_by_industry(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.wage_yoy_by_industry(primary_frame(spark, raw_dir))
+    return reports.wage_yoy_by_industry(stored_tables(spark, raw_dir).primary())
 
 
 def purchasing_power_series(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.purchasing_power_series(primary_frame(spark, raw_dir))
+    return reports.purchasing_power_series(stored_tables(spark, raw_dir).primary())
 
 
 def yearly_purchasing_power(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.yearly_purchasing_power(primary_frame(spark, raw_dir))
+    return reports.yearly_purchasing_power(stored_tables(spark, raw_dir).primary())
 
 
 def gdp_growth_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.gdp_growth_by_country(secondary_frame(spark, raw_dir))
+    return reports.gdp_growth_by_country(stored_tables(spark, raw_dir).secondary())
 
 
 def size_class_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.size_class_by_year(secondary_frame(spark, raw_dir))
+    return reports.size_class_by_year(stored_tables(spark, raw_dir).secondary())
 
 
 def secondary_duplicate_country_years(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.secondary_duplicate_country_years(secondary_frame(spark, raw_dir))
+    return reports.secondary_duplicate_country_years(stored_tables(spark, raw_dir).secondary())
 
 
 # -- codebooks ----------------------------------------------------------------
@@ -416,7 +428,10 @@ def price_distinct_counts_approx(spark: SparkSession, raw_dir: str) -> DataFrame
 # -- orchestration ------------------------------------------------------------
 
 def refresh_all_results(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build both stage tables and all six result tables; row count per table."""
-    from basketlens.plans.refresh import refresh_all
+    """Bring both stage tables and all six result tables up to date; row count per table."""
+    return refresh_stale_results(spark, raw_dir).select("table_name", "n_rows")
+
 
-    return refresh_all(spark, RawTables(spark, raw_dir), store_for(spark, raw_dir))
+def refresh_stale_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """As ``refresh_all_results``, and whether each table had to be rebuilt."""
+    return refresh_stale(RawTables(spark, raw_dir), store_for(spark, raw_dir))

@@ -1,18 +1,18 @@
-"""Incremental maintenance of the stage tables.
-
-Fact table: next to the fact table the store keeps two small state tables,
-the exact sum and count of the filtered observations per wage group
-(year, trimmed branch code) and per price group (food, year), partitioned by
-year. Folding a batch of new payroll and price rows aggregates only the batch,
-adds it to the state of the years it touches and rebuilds exactly those
-year partitions of the fact table from the state; untouched years keep their
-files. Means come from exact sums, so the result equals a full rebuild over
-old plus new rows.
-
-Every table's commit carries the batch id; each step skips when its table
-already holds the batch, so a restart after a stop resumes where it stopped
-and a batch is never folded twice. Without an explicit id, a batch is
-identified by a fingerprint of its row ids.
+"""Building the stage tables and folding new batches into them.
+
+Fact table: its means are rounded, so a touched year could not be worked out
+again from the table alone. Every version therefore holds two more datasets,
+the exact sum and count of the filtered observations per wage group (year,
+trimmed branch code) and per price group (food, year). A build scans each raw
+table once into these sums and derives the fact rows from them. Folding a batch
+aggregates only the batch, adds it to the sums of the years it touches and
+derives exactly those years anew; other years keep their files. Sums are exact,
+so the result equals a build over old plus new rows.
+
+Fact rows and sums of a version become visible in one commit that names the
+batch: a stop before it leaves the old version, a repeat after it finds the batch
+and does nothing, and a later whole build forgets all batches before it.
+Without an explicit id, a batch is identified by a fingerprint of its row ids.
 
 Macro table: merging a batch of economy figures builds the macro rows of
 the batch, unions them with the stored rows of the same years and keeps
@@ -22,20 +22,27 @@ rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import exact_sum, mean_from_parts, round_half_up
+from basketlens.operators.joins import join_dimension
 from basketlens.plans import primary, secondary
 from basketlens.settings import PrimaryParams, SecondaryParams
-from basketlens.sources.store import TableStore
+from basketlens.sources.store import Commit, TableStore
 
 PRIMARY_TABLE = "build_primary"
 SECONDARY_TABLE = "build_secondary"
-WAGE_STATE = "wage_group_state"
-PRICE_STATE = "price_group_state"
+# Datasets that belong to a version of the fact table, beside its rows.
+WAGE_SUMS = "wage_sums"
+PRICE_SUMS = "price_sums"
 WAGE_KEYS = ["year", "branch_code", "unit_code"]
 PRICE_KEYS = ["food_code", "year"]
+# Keys that order rows within a year when stage tables are written.
+PRIMARY_CLUSTER = ("food_code", "industry_name")
+SECONDARY_CLUSTER = ("country",)
 
 
 def wage_partials(payroll: DataFrame, params: PrimaryParams = PrimaryParams()) -> DataFrame:
@@ -69,17 +76,14 @@ def primary_from_state(
 ) -> DataFrame:
     """Fact-table rows computed from group sums and counts."""
     w = wage_state.where(F.col("n_rows") >= params.min_wage_rows)
-    w = w.join(
-        branches.select(F.col("code").alias("branch_code"), F.col("name").alias("industry_name")), "branch_code"
-    ).join(units.select(F.col("code").alias("unit_code"), F.col("name").alias("wage_unit")), "unit_code")
+    w = join_dimension(w, branches.select(F.col("code").alias("branch_code"), F.col("name").alias("industry_name")), "branch_code")
+    w = join_dimension(w, units.select(F.col("code").alias("unit_code"), F.col("name").alias("wage_unit")), "unit_code")
     wages = w.select(
         "year", "industry_name", "wage_unit",
         round_half_up(mean_from_parts("value_sum", "n_rows"), 2).alias("avg_wage"),
     )
-    p = price_state.where(F.col("n_rows") >= params.min_price_rows).join(
-        categories.select(F.col("code").alias("food_code"), F.col("name").alias("food_name"), "price_unit"),
-        "food_code",
-    )
+    foods = categories.select(F.col("code").alias("food_code"), F.col("name").alias("food_name"), "price_unit")
+    p = join_dimension(price_state.where(F.col("n_rows") >= params.min_price_rows), foods, "food_code")
     prices = p.select(
         "year", "food_code", "food_name", "price_unit",
         round_half_up(mean_from_parts("value_sum", "n_rows"), 2).alias("price"),
@@ -89,10 +93,7 @@ def primary_from_state(
 
 def batch_fingerprint(*batches: DataFrame) -> str:
     """Identity of a batch from its row ids (order-independent)."""
-    parts = []
-    for df in batches:
-        parts.append(_fingerprint(df, ["id"]))
-    return "batch-" + "_".join(parts)
+    return "batch-" + "_".join(_fingerprint(df, ["id"]) for df in batches)
 
 
 def _years(*frames: DataFrame) -> list[int]:
@@ -103,7 +104,7 @@ def _years(*frames: DataFrame) -> list[int]:
 
 
 class PrimaryMaintainer:
-    """Keeps the fact table current as payroll and price batches arrive."""
+    """Builds the fact table and keeps it current as payroll and price batches arrive."""
 
     def __init__(
         self,
@@ -112,73 +113,65 @@ class PrimaryMaintainer:
         units: DataFrame,
         categories: DataFrame,
         params: PrimaryParams = PrimaryParams(),
+        table: str = PRIMARY_TABLE,
     ):
         self.store = store
         self.branches = branches
         self.units = units
         self.categories = categories
         self.params = params
+        self.name = table
 
-    def initialize(self, payroll: DataFrame, price: DataFrame, batch: str = "initial") -> None:
-        """Build state and fact table from a first set of raw rows."""
-        if batch not in self.store.batches(WAGE_STATE):
-            self.store.write(WAGE_STATE, wage_partials(payroll, self.params), partition_by="year", batch=batch)
-        if batch not in self.store.batches(PRICE_STATE):
-            self.store.write(PRICE_STATE, price_partials(price, self.params), partition_by="year", batch=batch)
-        if batch not in self.store.batches(PRIMARY_TABLE):
-            rows = self._rebuild(None)
-            self.store.write(PRIMARY_TABLE, rows, partition_by="year", batch=batch)
-
-    def _rebuild(self, years: list[int] | None) -> DataFrame:
-        ws = self.store.read(WAGE_STATE)
-        ps = self.store.read(PRICE_STATE)
-        if years is not None:
-            ws = ws.where(F.col("year").isin(*years))
-            ps = ps.where(F.col("year").isin(*years))
-        return primary_from_state(ws, ps, self.branches, self.units, self.categories, self.params)
+    def build(self, payroll: DataFrame, price: DataFrame, inputs: Mapping[str, str] | None = None) -> Commit:
+        """Replace everything stored by a build over all given rows; batches folded before are forgotten."""
+        return self._commit(wage_partials(payroll, self.params), price_partials(price, self.params), inputs=inputs)
 
     def fold(self, payroll_batch: DataFrame, price_batch: DataFrame, batch_id: str | None = None) -> str:
-        """Fold a batch into state and fact table; returns the batch id."""
+        """Fold a batch into the stored table, once; returns the batch id."""
         batch = batch_id or batch_fingerprint(payroll_batch, price_batch)
-        wp = wage_partials(payroll_batch, self.params)
-        pp = price_partials(price_batch, self.params)
-        touched = _years(wp, pp)
-        if batch not in self.store.batches(WAGE_STATE):
-            wage_years = _years(wp)
-            old = self.store.read(WAGE_STATE).where(F.col("year").isin(*wage_years)) if wage_years else None
-            merged = wp if old is None else add_partials(old, wp, WAGE_KEYS)
-            self.store.replace_parts(WAGE_STATE, merged, "year", wage_years, batch=batch)
-        if batch not in self.store.batches(PRICE_STATE):
-            price_years = _years(pp)
-            old = self.store.read(PRICE_STATE).where(F.col("year").isin(*price_years)) if price_years else None
-            merged = pp if old is None else add_partials(old, pp, PRICE_KEYS)
-            self.store.replace_parts(PRICE_STATE, merged, "year", price_years, batch=batch)
-        if batch not in self.store.batches(PRIMARY_TABLE):
-            rows = self._rebuild(touched) if touched else self._rebuild([])
-            self.store.replace_parts(PRIMARY_TABLE, rows, "year", touched, batch=batch)
+        if self.store.holds(self.name, batch):
+            return batch
+        wages, prices = wage_partials(payroll_batch, self.params), price_partials(price_batch, self.params)
+        touched = _years(wages, prices)
+        of_touched_years = F.col("year").isin(*touched) if touched else F.lit(False)
+        merged = [
+            add_partials(self.store.read(self.name, dataset).where(of_touched_years), new, keys)
+            for dataset, new, keys in ((WAGE_SUMS, wages, WAGE_KEYS), (PRICE_SUMS, prices, PRICE_KEYS))
+        ]
+        self._commit(*merged, batch=batch, touched=touched)
         return batch
 
+    def _commit(self, wages: DataFrame, prices: DataFrame, **commit) -> Commit:
+        """Write group sums, derive the fact rows from what was written, and commit all three at once."""
+        sums = [
+            self.store.stage(self.name, df, "year", dataset=dataset)
+            for dataset, df in ((WAGE_SUMS, wages), (PRICE_SUMS, prices))
+        ]
+        written = [self.store.read_staged(self.name, s) for s in sums]
+        rows = primary_from_state(*written, self.branches, self.units, self.categories, self.params)
+        return self.store.commit(self.name, [self.store.stage(self.name, rows, "year", PRIMARY_CLUSTER), *sums], **commit)
+
     def table(self) -> DataFrame:
-        return self.store.read(PRIMARY_TABLE)
+        return self.store.read(self.name)
 
 
 class SecondaryMaintainer:
-    """Merges new or revised economy figures into the macro table."""
+    """Builds the macro table and merges new or revised economy figures into it."""
 
     def __init__(self, store: TableStore, countries: DataFrame, params: SecondaryParams = SecondaryParams()):
         self.store = store
         self.countries = countries
         self.params = params
 
-    def initialize(self, economies: DataFrame, batch: str = "initial") -> None:
-        if batch not in self.store.batches(SECONDARY_TABLE):
-            rows = secondary.build_secondary(self.countries, economies, self.params)
-            self.store.write(SECONDARY_TABLE, rows, partition_by="year", batch=batch)
+    def build(self, economies: DataFrame, inputs: Mapping[str, str] | None = None) -> Commit:
+        """Replace everything stored by a build over all given rows."""
+        rows = secondary.build_secondary(self.countries, economies, self.params)
+        return self.store.write(SECONDARY_TABLE, rows, "year", cluster_by=SECONDARY_CLUSTER, inputs=inputs)
 
     def upsert(self, economies_batch: DataFrame, batch_id: str | None = None) -> str:
-        """Merge a batch; identical rows stay single, revised figures add a row."""
+        """Merge a batch, once; identical rows stay single, revised figures add a row."""
         batch = batch_id or _economies_fingerprint(economies_batch)
-        if batch in self.store.batches(SECONDARY_TABLE):
+        if self.store.holds(SECONDARY_TABLE, batch):
             return batch
         new_rows = secondary.build_secondary(self.countries, economies_batch, self.params)
         touched = _years(new_rows)

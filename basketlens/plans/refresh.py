@@ -1,51 +1,133 @@
-"""Rebuild both stage tables and all result tables in dependency order.
-
-Every table is written as a new version of the table store, so a failed
-table leaves its previous version readable and every table is replaced as a
-whole. Each version is tagged with a run id; a restarted run with the same
-id skips tables that already hold a version of that run and rebuilds the
-rest. By default the run id is a fingerprint of the raw input files (path,
-length and modification time, read from the file listing without opening
-the files), so rerunning on unchanged inputs is a no-op.
+"""Stored stage and result tables, and which of them are out of date.
+
+Every stored table carries fingerprints of the raw tables behind it, those it
+reads through a stage table included. A table is current as long as the raw
+files look the same (path, length, time of change; contents are not read).
+Reports read current stage tables instead of the raw ones; a refresh rebuilds
+exactly the tables that are out of date, in dependency order, and leaves the
+files of the others alone.
+
+Every table is written as a new version of the table store, so a stop leaves
+each table readable, complete and with the inputs it was really built from;
+the next refresh goes on with the tables that are still out of date.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from basketlens.plans import primary, results, secondary
+from basketlens.plans.incremental import PRIMARY_TABLE, SECONDARY_TABLE, PrimaryMaintainer, SecondaryMaintainer
+from basketlens.settings import PrimaryParams
 from basketlens.sources.raw import RawTables, require_valid_schemas
 from basketlens.sources.rows import rows_frame
 from basketlens.sources.store import TableStore
 
-PRIMARY_TABLE = "build_primary"
-SECONDARY_TABLE = "build_secondary"
-INPUT_TABLES = ("payroll", "payroll_branch", "payroll_unit", "price", "price_category", "countries", "economies")
+# Raw tables behind each stage table.
+STAGE_INPUTS = {
+    PRIMARY_TABLE: ("payroll", "payroll_branch", "payroll_unit", "price", "price_category"),
+    SECONDARY_TABLE: ("countries", "economies"),
+}
+BOTH_STAGES = tuple(STAGE_INPUTS)
 
-# Result tables in build order, each computed from the stage tables.
-RESULT_STEPS: tuple[tuple[str, Callable[[DataFrame, DataFrame], DataFrame]], ...] = (
-    ("wage_change_by_industry", lambda p, s: results.wage_change(p)),
-    ("purchasing_power_change", lambda p, s: results.power_change(p)),
-    ("food_inflation_ranking", lambda p, s: results.food_inflation(p)),
-    ("price_wage_growth_gap", lambda p, s: results.price_wage_growth_gap(p)),
-    ("gdp_wage_price_growth", lambda p, s: results.gdp_wage_price_growth(p, s)),
-    ("gdp_comovement_summary", lambda p, s: results.gdp_comovement(p, s)),
-)
 
+class ResultTable(NamedTuple):
+    """How a result table follows from which stage tables."""
 
-def input_fingerprint(spark: SparkSession, raw: RawTables, tables=INPUT_TABLES) -> str:
-    """Fingerprint of the raw input files from their listing (contents not read)."""
-    listing = spark.read.format("binaryFile").load([raw.path(t) for t in tables])
-    row = listing.select(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
-    ).first()
-    return f"inputs-{row.n}-{row.h}"
+    compute: Callable[[StoredTables], DataFrame]
+    stages: tuple[str, ...] = (PRIMARY_TABLE,)
+
+
+RESULTS: dict[str, ResultTable] = {
+    "wage_change_by_industry": ResultTable(lambda t: results.wage_change(t.primary())),
+    "purchasing_power_change": ResultTable(lambda t: results.power_change(t.primary())),
+    "food_inflation_ranking": ResultTable(lambda t: results.food_inflation(t.primary())),
+    "price_wage_growth_gap": ResultTable(lambda t: results.price_wage_growth_gap(t.primary())),
+    "gdp_wage_price_growth": ResultTable(
+        lambda t: results.gdp_wage_price_growth(t.primary(), t.secondary()), BOTH_STAGES
+    ),
+    "gdp_comovement_summary": ResultTable(lambda t: results.gdp_comovement(t.primary(), t.secondary()), BOTH_STAGES),
+}
+
+
+class StoredTables:
+    """The stored tables of one raw folder.
+
+    ``primary``, ``secondary`` and ``result`` return the stored table and build it
+    first where it is missing or out of date. The raw files are listed once per
+    object, so all tables read through one object see the same state of them.
+    """
+
+    def __init__(self, raw: RawTables, store: TableStore):
+        self.raw = raw
+        self.store = store
+        self._fingerprints: dict[str, str] = {}
+
+    def _inputs(self, stage: str) -> dict[str, str]:
+        """Present fingerprints of the raw tables behind a stage table."""
+        names = STAGE_INPUTS[stage]
+        missing = [name for name in names if name not in self._fingerprints]
+        if missing:
+            self._fingerprints.update(self.raw.fingerprints(missing))
+        return {name: self._fingerprints.get(name, "none") for name in names}
+
+    def _stage_inputs(self, stages: tuple[str, ...]) -> dict[str, str]:
+        """What stands behind the stored stage tables, batches folded into them included."""
+        return {key: value for stage in stages for key, value in self.store.latest(stage).inputs.items()}
+
+    def is_current(self, name: str) -> bool:
+        """Whether a stored table is what a build from the present raw tables, and batches since, would give."""
+        latest = self.store.latest(name)
+        if latest is None:
+            return False
+        if name in STAGE_INPUTS:
+            return self._inputs(name).items() <= latest.inputs.items()
+        stages = RESULTS[name].stages
+        return all(self.is_current(stage) for stage in stages) and latest.inputs == self._stage_inputs(stages)
+
+    def _ensure(self, name: str, build: Callable[[], None]) -> DataFrame:
+        if not self.is_current(name):
+            build()
+        return self.store.read(name)
+
+    # -- stage tables ---------------------------------------------------------
+    def maintainer(self, params: PrimaryParams = PrimaryParams(), table: str = PRIMARY_TABLE) -> PrimaryMaintainer:
+        raw = self.raw
+        return PrimaryMaintainer(
+            self.store, raw.payroll_branch(), raw.payroll_unit(), raw.price_category(), params, table
+        )
+
+    def build_primary(self, params: PrimaryParams = PrimaryParams(), table: str = PRIMARY_TABLE) -> None:
+        """Build the fact table from the raw tables, whatever is stored."""
+        require_valid_schemas(self.raw.spark, self.raw, list(STAGE_INPUTS[PRIMARY_TABLE]))
+        self.maintainer(params, table).build(self.raw.payroll(), self.raw.price(), self._inputs(PRIMARY_TABLE))
+
+    def build_secondary(self) -> None:
+        """Build the macro table from the raw tables, whatever is stored."""
+        require_valid_schemas(self.raw.spark, self.raw, list(STAGE_INPUTS[SECONDARY_TABLE]))
+        maintainer = SecondaryMaintainer(self.store, self.raw.countries())
+        maintainer.build(self.raw.economies(), self._inputs(SECONDARY_TABLE))
+
+    def primary(self) -> DataFrame:
+        return self._ensure(PRIMARY_TABLE, self.build_primary)
+
+    def secondary(self) -> DataFrame:
+        return self._ensure(SECONDARY_TABLE, self.build_secondary)
+
+    # -- result tables --------------------------------------------------------
+    def build_result(self, name: str) -> None:
+        """Compute a result table from the stage tables, whatever is stored."""
+        rows = RESULTS[name].compute(self)
+        self.store.write(name, rows, inputs=self._stage_inputs(RESULTS[name].stages))
+
+    def result(self, name: str) -> DataFrame:
+        return self._ensure(name, lambda: self.build_result(name))
 
 
 def _run_concurrently(steps: list[Callable[[], None]], parallel: int) -> None:
@@ -64,51 +146,31 @@ def _run_concurrently(steps: list[Callable[[], None]], parallel: int) -> None:
         future.result()
 
 
-def refresh_all(
-    spark: SparkSession,
-    raw: RawTables,
-    store: TableStore,
-    run_id: str | None = None,
-    parallel: int = len(RESULT_STEPS),
-) -> DataFrame:
-    """Build stage and result tables; return (table_name, n_rows) per table.
+def refresh_stale(raw: RawTables, store: TableStore, parallel: int = len(RESULTS)) -> DataFrame:
+    """Rebuild the tables that are out of date; one row (table_name, rebuilt, n_rows) per table.
 
-    The two stage tables are built side by side, then the result tables, which
-    depend only on the stage tables, side by side (up to ``parallel`` at a
-    time; 1 builds one table after another).
+    The stage tables are built side by side, then the result tables, which
+    depend only on them (up to ``parallel`` at a time; 1 builds one table after
+    another).
     """
-    require_valid_schemas(spark, raw, list(INPUT_TABLES))
-    run = run_id or input_fingerprint(spark, raw)
-
-    def done(name: str) -> bool:
-        latest = store.latest(name)
-        return latest is not None and run in latest.batches
-
-    def build_primary_table() -> None:
-        fact = primary.build_primary(
-            raw.payroll(), raw.payroll_branch(), raw.payroll_unit(), raw.price(), raw.price_category()
-        )
-        store.write(PRIMARY_TABLE, fact, partition_by="year", batch=run, cluster_by=("food_code", "industry_name"))
-
-    def build_secondary_table() -> None:
-        macro = secondary.build_secondary(raw.countries(), raw.economies())
-        store.write(SECONDARY_TABLE, macro, partition_by="year", batch=run, cluster_by=("country",))
-
-    stage_steps = [(PRIMARY_TABLE, build_primary_table), (SECONDARY_TABLE, build_secondary_table)]
-    _run_concurrently([step for name, step in stage_steps if not done(name)], parallel)
-    stage_primary = store.read(PRIMARY_TABLE)
-    stage_secondary = store.read(SECONDARY_TABLE)
-
-    def result_step(name: str, step: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[], None]:
-        return lambda: store.write(name, step(stage_primary, stage_secondary), batch=run)
-
-    _run_concurrently([result_step(name, step) for name, step in RESULT_STEPS if not done(name)], parallel)
-    names = [PRIMARY_TABLE, SECONDARY_TABLE] + [name for name, _ in RESULT_STEPS]
-    rows = [(name, store.latest(name).n_rows) for name in names]
+    tables = StoredTables(raw, store)
+    stages = {PRIMARY_TABLE: tables.build_primary, SECONDARY_TABLE: tables.build_secondary}
+    derived = {name: partial(tables.build_result, name) for name in RESULTS}
+    names = [*stages, *derived]
+    stale = [name for name in names if not tables.is_current(name)]
+    if stale:
+        require_valid_schemas(raw.spark, raw, [table for inputs in STAGE_INPUTS.values() for table in inputs])
+    for group in (stages, derived):
+        _run_concurrently([build for name, build in group.items() if name in stale], parallel)
+    rows = [(name, name in stale, store.latest(name).n_rows) for name in names]
     schema = T.StructType(
-        [T.StructField("table_name", T.StringType(), False), T.StructField("n_rows", T.LongType(), False)]
+        [
+            T.StructField("table_name", T.StringType(), False),
+            T.StructField("rebuilt", T.BooleanType(), False),
+            T.StructField("n_rows", T.LongType(), False),
+        ]
     )
-    return rows_frame(spark, rows, schema)
+    return rows_frame(raw.spark, rows, schema)
 
 
 def _counts_sql() -> str:

@@ -8,13 +8,21 @@ pushdown reach the Parquet scan and a changed source type is caught by
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.session import path_join
 from basketlens.sources.rows import rows_frame
 from basketlens.sources.schemas import RAW_SCHEMAS
 
+# Files whose footers are read at the same time.
+FOOTER_READERS = 16
+
 
 class RawTables:
     """Access to the raw tables of one folder (or of explicit paths)."""
@@ -31,13 +39,45 @@ class RawTables:
         """Read one raw table with its declared schema."""
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
 
-    def found_schema(self, name: str) -> T.StructType:
-        """Schema stored in the files (footer metadata only, no data read)."""
-        return self.spark.read.parquet(self.path(name)).schema
+    def files(self, name: str) -> list[str]:
+        """Paths of all data files of a table."""
+        return sorted(self.read(name).inputFiles())
+
+    def found_schemas(self, name: str) -> list[T.StructType]:
+        """The different schemas among all files of a table, in the order of the files.
+
+        Only footers are read, several files at a time. A merged schema would
+        hide a file that lacks a column, so every file is asked by itself.
+        """
+        files = self.files(name)
+        with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+            schemas = pool.map(lambda path: self.spark.read.parquet(path).schema, files)
+            found = {schema.json(): schema for schema in schemas}
+        return list(found.values()) or [self.spark.read.parquet(self.path(name)).schema]
+
+    def fingerprints(self, names: Iterable[str]) -> dict[str, str]:
+        """Per table, a value that changes when its files do.
+
+        Taken from path, length and time of change in the listing of the files;
+        their contents are not read.
+        """
+        listings = [
+            self.spark.read.format("binaryFile").load(self.path(name))
+            .select(F.lit(name).alias("name"), "path", "length", "modificationTime").coalesce(1)
+            for name in dict.fromkeys(names)
+        ]
+        file_hash = F.xxhash64("path", "length", "modificationTime")
+        grouped = reduce(DataFrame.unionByName, listings).groupBy("name").agg(
+            F.count(F.lit(1)).alias("n"), F.bit_xor(file_hash).alias("h")
+        )
+        return {r.name: f"{r.n}-{r.h}" for r in grouped.collect()}
 
     def payroll(self) -> DataFrame:
         return self.read("payroll")
 
+    def payroll_regional(self) -> DataFrame:
+        return self.read("payroll_regional")
+
     def price(self) -> DataFrame:
         return self.read("price")
 
@@ -67,24 +107,29 @@ class SchemaMismatch(RuntimeError):
     """Raised when a raw table does not have its declared columns and types."""
 
 
+def _types(schema: T.StructType) -> dict[str, tuple[str, str]]:
+    return {f.name.lower(): (f.name, f.dataType.simpleString()) for f in schema.fields}
+
+
 def schema_rows(raw: RawTables, tables: list[str] | None = None) -> list[tuple]:
     """(table, column, expected type, found type, ok) per declared or found column.
 
-    Built from file footers only, so it stays a handful of rows per table
-    whatever the data size.
+    All files of a table count: where one differs from the declaration, its
+    type is the one reported. Built from footers only, so it stays a handful of
+    rows per table whatever the data size.
     """
     rows = []
     for table in tables or list(RAW_SCHEMAS):
-        expected = {f.name.lower(): (f.name, f.dataType.simpleString()) for f in RAW_SCHEMAS[table].fields}
-        found = {f.name.lower(): (f.name, f.dataType.simpleString()) for f in raw.found_schema(table).fields}
-        for key in list(expected) + [k for k in found if k not in expected]:
-            exp = expected.get(key)
-            got = found.get(key)
-            name = exp[0] if exp else got[0]
-            exp_type = exp[1] if exp else None
-            got_type = got[1] if got else None
-            ok = exp_type is not None and got_type is not None and exp_type == got_type
-            rows.append((table, name, exp_type, got_type, ok))
+        expected = _types(RAW_SCHEMAS[table])
+        found = [_types(schema) for schema in raw.found_schemas(table)]
+        for key in dict.fromkeys([*expected, *(k for columns in found for k in columns)]):
+            wanted = expected.get(key)
+            per_file = [columns.get(key) for columns in found]
+            types = [column[1] if column else None for column in per_file]
+            expected_type = wanted[1] if wanted else None
+            found_type = next((t for t in types if t != expected_type), expected_type)
+            name = wanted[0] if wanted else next(column[0] for column in per_file if column)
+            rows.append((table, name, expected_type, found_type, wanted is not None and found_type == expected_type))
     return rows
 
 

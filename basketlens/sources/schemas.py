@@ -31,6 +31,17 @@ PAYROLL = _schema(
     ("payroll_quarter", INT),
 )
 
+PAYROLL_REGIONAL = _schema(
+    ("id", LONG),
+    ("value", LONG),
+    ("value_type_code", LONG),
+    ("unit_code", LONG),
+    ("calculation_code", LONG),
+    ("region_code", STR),
+    ("payroll_year", INT),
+    ("payroll_quarter", INT),
+)
+
 PRICE = _schema(
     ("id", LONG),
     ("value", DBL),
@@ -65,6 +76,7 @@ ECONOMIES = _schema(
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "payroll": PAYROLL,
+    "payroll_regional": PAYROLL_REGIONAL,
     "payroll_branch": PAYROLL_BRANCH,
     "payroll_unit": PAYROLL_UNIT,
     "payroll_value_type": PAYROLL_VALUE_TYPE,

@@ -1,31 +1,35 @@
 """Versioned tables on shared storage with atomic replacement.
 
-A table is a folder. Data of every write goes to a fresh ``run=<id>``
-sub-folder (optionally partitioned, e.g. by ``year``), so a write never
-overwrites or deletes files a reader may be using. A write becomes visible
-only when its commit rows are appended to the table's ``_commits`` log,
-one small Parquet file written by a single task after the data job has
-succeeded. Readers take the newest version in the log and read exactly the
-folders it lists:
+A table is a folder that holds one or more datasets: its rows, and what else
+belongs to the same version (the fact table keeps the group sums behind its
+means). Data of every write goes to a fresh ``run=<id>`` sub-folder (optionally
+partitioned, e.g. by ``year``), so a write never overwrites or deletes files a
+reader may be using. A write becomes visible only when its commit rows are
+appended to the table's ``_versions`` log, one small Parquet file written by a
+single task after the data jobs have succeeded. Readers take the newest version
+in the log and read exactly the folders it lists:
 
 * a stopped or failed write leaves no commit, so the previous version stays
-  the readable, complete table;
-* a partition replace (``replace_parts``) writes only the touched
-  partitions and lists the untouched ones of the previous version again;
-* each commit row carries an optional ``batch`` tag, so the log also records
-  which input batches or refresh runs a version contains.
+  the readable, complete table; all datasets of a version appear together;
+* a commit with ``touched`` partitions writes only those and lists the
+  untouched ones of the previous version again;
+* each commit carries an optional ``batch`` tag and the fingerprints of the
+  raw tables behind it (``inputs``), so the log also says which batches a
+  version contains and whether its inputs have changed since.
 
 Older run folders stay on storage (they are the table's history); removing
 them is left to the storage's retention policy. One writer per table at a
-time is assumed. A store object reads a table's commit log once and keeps
-it current with its own commits; ``refresh`` re-reads the log to see
-commits made through other store objects.
+time is assumed; of two whole writes that end at once, readers see exactly
+one. A store object reads a table's log once and keeps it current with its own
+commits; ``refresh`` re-reads the log to see commits made elsewhere.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -40,50 +44,70 @@ from basketlens.sources.rows import rows_frame
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
+        T.StructField("commit_id", T.StringType(), False),
+        # Version of the last commit that replaced the whole table.
+        T.StructField("whole_version", T.LongType(), False),
+        T.StructField("dataset", T.StringType(), False),
         T.StructField("part", T.StringType(), True),
         T.StructField("path", T.StringType(), False),
         T.StructField("n_rows", T.LongType(), False),
         T.StructField("batch", T.StringType(), True),
+        T.StructField("inputs", T.StringType(), True),
         T.StructField("schema_json", T.StringType(), False),
         T.StructField("partition_by", T.StringType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
 
+# The dataset that ``read`` returns unless another one is named.
+ROWS = "rows"
 
-# Starts the tag of a commit that replaced the whole table, and with it all earlier batches.
-WHOLE = "whole:"
 
+@dataclass(frozen=True)
+class Staged:
+    """Files of one dataset that are written, but not yet part of any version."""
 
-def _valid_batches(written: list[Row]) -> set[str]:
-    """Batch tags from the newest whole write on; ``written`` has (version, batch) of every commit."""
-    tagged = [r for r in written if r.batch is not None]
-    start = max((r.version for r in tagged if r.batch.startswith(WHOLE)), default=0)
-    return {r.batch.removeprefix(WHOLE) for r in tagged if r.version >= start and r.batch != WHOLE}
+    dataset: str
+    folder: str
+    schema: T.StructType
+    partition_by: str | None
+    parts: tuple[tuple[str | None, str, int], ...]  # (part, path, number of rows)
 
 
 @dataclass(frozen=True)
 class Commit:
+    """One version of a table, from its rows in the log."""
+
     version: int
-    rows: list  # commit rows of that version
-    schema: T.StructType
-    partition_by: str | None
+    whole_version: int
+    rows: list[Row]
+
+    def of(self, dataset: str = ROWS) -> list[Row]:
+        return [r for r in self.rows if r.dataset == dataset]
+
+    @property
+    def datasets(self) -> set[str]:
+        return {r.dataset for r in self.rows}
 
     @property
     def n_rows(self) -> int:
-        return sum(r.n_rows for r in self.rows)
+        return sum(r.n_rows for r in self.of())
+
+    @property
+    def partition_by(self) -> str | None:
+        return self.of()[0].partition_by
 
     @property
-    def batches(self) -> set[str]:
-        return {r.batch.removeprefix(WHOLE) for r in self.rows if r.batch and r.batch != WHOLE}
+    def batch(self) -> str | None:
+        return self.rows[0].batch
 
     @property
-    def whole(self) -> bool:
-        """Whether this version replaced the whole table."""
-        return any(r.batch is not None and r.batch.startswith(WHOLE) for r in self.rows)
+    def inputs(self) -> dict[str, str]:
+        """Fingerprints of the raw tables and later batches behind this version, as far as recorded."""
+        return json.loads(self.rows[0].inputs or "{}")
 
-    def parts(self) -> dict[str | None, str]:
-        return {r.part: r.path for r in self.rows}
+    def parts(self, dataset: str = ROWS) -> dict[str | None, str]:
+        return {r.part: r.path for r in self.of(dataset)}
 
 
 class TableStore:
@@ -92,99 +116,94 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Commit-log reads of this store object; its own commits keep them current.
+        # Newest versions as read from the log or written by this store object.
         self._latest: dict[str, Commit | None] = {}
-        self._batches: dict[str, set[str]] = {}
 
     # -- layout -----------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return path_join(self.root, name)
 
-    def _commits_dir(self, name: str) -> str:
-        return path_join(self.table_dir(name), "_commits")
+    def _dataset_dir(self, name: str, dataset: str) -> str:
+        return path_join(self.table_dir(name), dataset)
 
-    # -- commit log -------------------------------------------------------
+    # -- log of versions ----------------------------------------------------
     def _log(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_dir(name))
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(path_join(self.table_dir(name), "_versions"))
         except AnalysisException:
             return None
 
-    def _load(self, name: str) -> None:
+    def _load(self, name: str) -> Commit | None:
         log = self._log(name)
-        if log is None:
-            self._latest[name], self._batches[name] = None, set()
-            return
-        # One aggregate row (newest version, distinct batch tags), then only
-        # the rows of the newest version: the log is never gathered in one task.
-        summary = log.agg(F.max("version").alias("top"), F.collect_set(F.struct("version", "batch")).alias("written")).first()
-        if summary is None or summary.top is None:
-            self._latest[name], self._batches[name] = None, set()
-            return
-        current = log.where(F.col("version") == summary.top).collect()
-        schema = T.StructType.fromJson(json.loads(current[0].schema_json))
-        self._latest[name] = Commit(int(summary.top), current, schema, current[0].partition_by)
-        self._batches[name] = _valid_batches(summary.written)
+        newest = None if log is None else log.agg(F.max(F.struct("version", "commit_id")).alias("top")).first().top
+        if newest is None:
+            return None
+        rows = log.where((F.col("version") == newest.version) & (F.col("commit_id") == newest.commit_id)).collect()
+        return Commit(newest.version, rows[0].whole_version, rows)
 
     def refresh(self, name: str | None = None) -> None:
-        """Forget cached commit-log reads (of one table, or of all)."""
-        for cache in (self._latest, self._batches):
-            if name is None:
-                cache.clear()
-            else:
-                cache.pop(name, None)
+        """Forget what was read from the log (of one table, or of all)."""
+        if name is None:
+            self._latest.clear()
+        else:
+            self._latest.pop(name, None)
 
     def latest(self, name: str) -> Commit | None:
         """The newest committed version, or None for a table never written."""
         if name not in self._latest:
-            self._load(name)
+            self._latest[name] = self._load(name)
         return self._latest[name]
 
-    def batches(self, name: str) -> set[str]:
-        """Tags of the batches that the table holds: those committed since it was last written as a whole."""
-        if name not in self._batches:
-            self._load(name)
-        return set(self._batches[name])
-
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
-    def _append_commit(self, name: str, rows: list[tuple], schema: T.StructType) -> Commit:
-        df = rows_frame(self.spark, rows, COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self._commits_dir(name))
-        committed = [Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), r))) for r in rows]
-        commit = Commit(rows[0][0], committed, schema, rows[0][6])
-        self._latest[name] = commit
-        held = self._batches.setdefault(name, set())
-        if commit.whole:
-            held.clear()
-        held.update(commit.batches)
-        return commit
+    def _held(self, name: str) -> DataFrame | None:
+        """Log rows since the table was last written as a whole."""
+        latest = self.latest(name)
+        return None if latest is None else self._log(name).where(F.col("version") >= latest.whole_version)
+
+    def holds(self, name: str, batch: str) -> bool:
+        """Whether the table contains a batch; the log is filtered, never gathered."""
+        latest = self.latest(name)
+        if latest is None or latest.batch == batch:
+            return latest is not None
+        return not self._held(name).where(F.col("batch") == batch).isEmpty()
+
+    def batches(self, name: str) -> set[str]:
+        """Tags of all batches since the last whole write, to look at; jobs ask ``holds``."""
+        held = self._held(name)
+        return set() if held is None else {r.batch for r in held.select("batch").distinct().collect() if r.batch}
 
     # -- reading ----------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """Current version of a table."""
+    def read(self, name: str, dataset: str = ROWS) -> DataFrame:
+        """Current version of a table, or of another dataset that belongs to it."""
         commit = self.latest(name)
-        if commit is None:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self._read_commit(name, commit)
+        if commit is None or dataset not in commit.datasets:
+            raise FileNotFoundError(f"table {name!r} has no committed {dataset!r} under {self.root}")
+        rows = commit.of(dataset)
+        schema = T.StructType.fromJson(json.loads(rows[0].schema_json))
+        return self._read_paths(self._dataset_dir(name, dataset), schema, [r.path for r in rows if r.n_rows > 0])
 
-    def _read_commit(self, name: str, commit: Commit) -> DataFrame:
-        paths = [r.path for r in commit.rows if r.n_rows > 0]
+    def read_staged(self, name: str, staged: Staged) -> DataFrame:
+        """Rows of a dataset that is written and not yet committed."""
+        return self._read_paths(self._dataset_dir(name, staged.dataset), staged.schema, [p for _, p, n in staged.parts if n > 0])
+
+    def _read_paths(self, base: str, schema: T.StructType, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], commit.schema)
-        reader = self.spark.read.option("basePath", self.table_dir(name)).option("mergeSchema", "false")
-        df = reader.parquet(*paths)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in commit.schema.fields])
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.option("basePath", base).option("mergeSchema", "false").parquet(*paths)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     # -- writing ----------------------------------------------------------
-    def _new_run_dir(self, name: str) -> str:
-        return path_join(self.table_dir(name), f"run={uuid.uuid4().hex}")
-
-    def _write_run(
-        self, df: DataFrame, run_dir: str, partition_by: str | None, cluster_by: tuple[str, ...] = ()
-    ) -> list[tuple[str | None, str, int]]:
-        """Write ``df`` to a fresh folder; return (part, path, n_rows) per part.
+    def stage(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: str | None = None,
+        cluster_by: tuple[str, ...] = (),
+        dataset: str = ROWS,
+    ) -> Staged:
+        """Write ``df`` to a fresh folder; readers don't see it before ``commit``.
 
         A partitioned write is first range-partitioned on the partition column
         and ``cluster_by``: each task then holds a contiguous slice and writes
@@ -192,20 +211,72 @@ class TableStore:
         into every folder, and a large partition value still spreads over
         several tasks when ``cluster_by`` splits it.
         """
+        folder = path_join(self._dataset_dir(name, dataset), f"run={uuid.uuid4().hex}")
         if partition_by:
             df = df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in cluster_by])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(run_dir)
-        written = self.spark.read.schema(df.schema).parquet(run_dir)
+        writer.parquet(folder)
+        written = self.spark.read.schema(df.schema).parquet(folder)
         if partition_by:
             counts = written.groupBy(partition_by).count().collect()
-            return [
-                (str(r[partition_by]), path_join(run_dir, f"{partition_by}={r[partition_by]}"), int(r["count"]))
-                for r in counts
-            ]
-        return [(None, run_dir, int(written.count()))]
+            parts = [(str(r[0]), path_join(folder, f"{partition_by}={r[0]}"), int(r["count"])) for r in counts]
+        else:
+            parts = [(None, folder, int(written.count()))]
+        return Staged(dataset, folder, df.schema, partition_by, tuple(parts))
+
+    def commit(
+        self,
+        name: str,
+        staged: Sequence[Staged],
+        batch: str | None = None,
+        inputs: Mapping[str, str] | None = None,
+        touched: Sequence | None = None,
+    ) -> Commit:
+        """Make staged datasets the table's newest version, all at once.
+
+        Without ``touched`` they are the whole table. With it, they hold the new
+        content of exactly these partitions; all other partitions and datasets
+        stay as they are, and the batch is added to the recorded inputs.
+        """
+        previous = self.latest(name)
+        whole = touched is None or previous is None
+        version = 1 if previous is None else previous.version + 1
+        if inputs is None and not whole:
+            inputs = previous.inputs
+            if batch:
+                key = f"{name} batches"
+                inputs[key] = hashlib.sha1(f"{inputs.get(key)} {batch}".encode()).hexdigest()
+        keys = {str(t) for t in touched or ()}
+        commit_id, now = uuid.uuid4().hex, datetime.now(timezone.utc)
+        inputs_json = json.dumps(dict(inputs), sort_keys=True) if inputs else None
+        rows: list[tuple] = []
+
+        def add(dataset, part, path, n_rows, schema_json, partition_by) -> None:
+            base = version if whole else previous.whole_version
+            rows.append((version, commit_id, base, dataset, part, path, n_rows, batch, inputs_json, schema_json, partition_by, now))
+
+        for s in staged:
+            parts = list(s.parts)
+            if not whole:
+                before = previous.of(s.dataset)
+                if before and before[0].partition_by != s.partition_by:
+                    raise ValueError(f"{s.dataset!r} of table {name!r} is partitioned by {before[0].partition_by!r}")
+                parts = [p for p in parts if p[0] in keys]
+                parts += [(r.part, r.path, r.n_rows) for r in before if r.part is not None and r.part not in keys]
+            for part, path, n_rows in parts or [(None, s.folder, 0)]:
+                add(s.dataset, part, path, n_rows, s.schema.json(), s.partition_by)
+        if not whole:
+            for r in previous.rows:
+                if r.dataset not in {s.dataset for s in staged}:
+                    add(r.dataset, r.part, r.path, r.n_rows, r.schema_json, r.partition_by)
+        rows_frame(self.spark, rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            path_join(self.table_dir(name), "_versions")
+        )
+        commit = Commit(version, rows[0][2], [Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), r))) for r in rows])
+        self._latest[name] = commit
+        return commit
 
     def write(
         self,
@@ -214,50 +285,19 @@ class TableStore:
         partition_by: str | None = None,
         batch: str | None = None,
         cluster_by: tuple[str, ...] = (),
+        inputs: Mapping[str, str] | None = None,
     ) -> Commit:
         """Replace the whole table with ``df``; atomic for readers."""
-        previous = self.latest(name)
-        version = 1 if previous is None else previous.version + 1
-        run_dir = self._new_run_dir(name)
-        parts = self._write_run(df, run_dir, partition_by, cluster_by)
-        if not parts:
-            parts = [(None, run_dir, 0)]
-        now = datetime.now(timezone.utc)
-        schema_json = df.schema.json()
-        rows = [(version, p, path, n, WHOLE + (batch or ""), schema_json, partition_by, now) for p, path, n in parts]
-        return self._append_commit(name, rows, df.schema)
+        return self.commit(name, [self.stage(name, df, partition_by, cluster_by)], batch, inputs)
 
     def replace_parts(
         self,
         name: str,
         df: DataFrame,
         partition_by: str,
-        touched: list,
+        touched: Sequence,
         batch: str | None = None,
         cluster_by: tuple[str, ...] = (),
     ) -> Commit:
-        """Replace only the ``touched`` partitions with the rows of ``df``.
-
-        ``df`` must hold exactly the new content of the touched partitions;
-        partitions not touched keep their stored files.
-        """
-        previous = self.latest(name)
-        if previous is None:
-            return self.write(name, df, partition_by=partition_by, batch=batch, cluster_by=cluster_by)
-        if previous.partition_by != partition_by:
-            raise ValueError(f"table {name!r} is partitioned by {previous.partition_by!r}")
-        touched_keys = {str(t) for t in touched}
-        run_dir = self._new_run_dir(name)
-        new_parts = self._write_run(df, run_dir, partition_by, cluster_by)
-        kept = [
-            (r.part, r.path, r.n_rows)
-            for r in previous.rows
-            if r.part is not None and r.part not in touched_keys and r.n_rows > 0
-        ]
-        parts = kept + [p for p in new_parts if p[0] in touched_keys]
-        if not parts:
-            parts = [(None, run_dir, 0)]
-        now = datetime.now(timezone.utc)
-        schema_json = previous.schema.json()
-        rows = [(previous.version + 1, p, path, n, batch, schema_json, partition_by, now) for p, path, n in parts]
-        return self._append_commit(name, rows, previous.schema)
+        """Replace only the ``touched`` partitions; ``df`` holds exactly their new content."""
+        return self.commit(name, [self.stage(name, df, partition_by, cluster_by)], batch, touched=touched)

@@ -81,7 +81,7 @@ class MergeByKey:
             years = sorted(r.year for r in batch.select("year").distinct().collect())
             # A first batch without rows still makes the (empty) table, so that it can be read.
             wanted = bool(years) or not self.store.exists(self.table)
-            if tag not in self.store.batches(self.table) and wanted:
+            if wanted and not self.store.holds(self.table, tag):
                 if self.store.exists(self.table):
                     stored = self.store.read(self.table).where(F.col("year").isin(*years))
                     kept = stored.join(batch.select(*self.keys), self.keys, "left_anti")
@@ -251,7 +251,7 @@ def maintain_primary(
     """Keep the fact table current from payroll and price streams; return it."""
 
     def rebuild(years: list[int], tag: str) -> None:
-        if tag in store.batches(PRIMARY_TABLE):
+        if store.holds(PRIMARY_TABLE, tag):
             return
         state = store.read(STAGE_GROUPS).where(F.col("year").isin(*years))
         wage_state = state.where(F.col("side") == "WAGE").select(

@@ -36,6 +36,7 @@ def write_raw(spark, folder: str, **tables) -> str:
         "payroll_calculation": CALCULATIONS,
         "price_category": CATEGORIES,
         "payroll": [],
+        "payroll_regional": [],
         "price": [],
         "countries": [],
         "economies": [],

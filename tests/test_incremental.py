@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens import jobs
 from basketlens.plans import incremental, primary, secondary
 from basketlens.sources.raw import RawTables
+from basketlens.sources.schemas import RAW_SCHEMAS
 from basketlens.sources.store import TableStore
 from tests.fixtures import price, wage, week, write_raw
 from tests.oracle import rows_of_spark
@@ -34,7 +36,7 @@ def test_fold_equals_full_build_and_repeat_is_noop(spark, scratch_dir):
     m = _maintainer(spark, raw, scratch_dir + "/store")
     old_pay, new_pay = raw.payroll().where(F.col("id") < 30), raw.payroll().where(F.col("id") >= 30)
     old_price, new_price = raw.price().where(F.col("id") < 30), raw.price().where(F.col("id") >= 30)
-    m.initialize(old_pay, old_price)
+    m.build(old_pay, old_price)
     before = m.store.latest(incremental.PRIMARY_TABLE)
     m.fold(new_pay, new_price)
     after = m.store.latest(incremental.PRIMARY_TABLE)
@@ -47,23 +49,55 @@ def test_fold_equals_full_build_and_repeat_is_noop(spark, scratch_dir):
 def test_restart_after_a_stop_resumes(spark, scratch_dir, monkeypatch):
     raw = _raw(spark, scratch_dir + "/raw")
     m = _maintainer(spark, raw, scratch_dir + "/store")
-    m.initialize(raw.payroll().where(F.col("id") < 30), raw.price().where(F.col("id") < 30))
+    m.build(raw.payroll().where(F.col("id") < 30), raw.price().where(F.col("id") < 30))
     new_pay, new_price = raw.payroll().where(F.col("id") >= 30), raw.price().where(F.col("id") >= 30)
-    original = TableStore.replace_parts
+    original, before = TableStore.commit, sorted(rows_of_spark(m.table()))
 
-    def stop_before_fact(self, name, *args, **kwargs):
-        if name == incremental.PRIMARY_TABLE:
-            raise RuntimeError("stopped")
-        return original(self, name, *args, **kwargs)
+    def stop(self, *args, **kwargs):
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(TableStore, "replace_parts", stop_before_fact)
+    monkeypatch.setattr(TableStore, "commit", stop)
     with pytest.raises(RuntimeError):
         m.fold(new_pay, new_price, batch_id="b1")
-    monkeypatch.setattr(TableStore, "replace_parts", original)
+    assert sorted(rows_of_spark(_maintainer(spark, raw, scratch_dir + "/store").table())) == before
+    monkeypatch.setattr(TableStore, "commit", original)
     m.fold(new_pay, new_price, batch_id="b1")
     assert sorted(rows_of_spark(m.table())) == sorted(rows_of_spark(_full(raw)))
 
 
+def test_fold_onto_a_stored_build_and_build_again(spark, scratch_dir):
+    """Build, fold, build, fold: each state equals a build over the rows that it stands for."""
+    early, late = ([wage(i, 1000 + 10 * i, 2006 + i % 3) for i in ids] for ids in (range(1, 20), range(20, 40)))
+    prices = [price(i, 10.0 + i % 7, 111301, week(2006 + i % 3)) for i in range(1, 40)]
+    only_2007 = [wage(100 + i, 9000, 2007, branch="B") for i in range(2)]
+    folder = write_raw(spark, scratch_dir + "/raw", payroll=early, price=prices)
+    schema = RAW_SCHEMAS["payroll"]
+    batches = [spark.createDataFrame(rows, schema) for rows in (late, only_2007)]
+    no_prices = spark.createDataFrame([], RAW_SCHEMAS["price"])
+    raw = RawTables(spark, folder)
+
+    def full(payroll):
+        table = primary.build_primary(payroll, raw.payroll_branch(), raw.payroll_unit(), raw.price(), raw.price_category())
+        return sorted(rows_of_spark(table))
+
+    def stored():
+        return sorted(rows_of_spark(jobs.store_for(spark, folder).read(jobs.PRIMARY_TABLE)))
+
+    jobs.build_primary(spark, folder)
+    assert stored() == full(raw.payroll())
+    jobs.fold_into_primary(spark, folder, batches[0], no_prices)
+    assert stored() == full(raw.payroll().unionByName(batches[0]))
+    before = jobs.store_for(spark, folder).latest(jobs.PRIMARY_TABLE).parts()
+    jobs.fold_into_primary(spark, folder, batches[1], no_prices)
+    after = jobs.store_for(spark, folder).latest(jobs.PRIMARY_TABLE).parts()
+    assert stored() == full(raw.payroll().unionByName(batches[0]).unionByName(batches[1]))
+    assert {year for year in after if after[year] != before[year]} == {"2007"}
+    jobs.build_primary(spark, folder)
+    assert stored() == full(raw.payroll())
+    jobs.fold_into_primary(spark, folder, batches[1], no_prices)  # counts as new after the build
+    assert stored() == full(raw.payroll().unionByName(batches[1]))
+
+
 def test_secondary_upsert_equals_full_build(spark, scratch_dir):
     countries = [("X", "x", "Western Europe", 2e6, 1.0), ("Y", "y", "Eastern Europe", 3e7, 1.0)]
     economies = [("X", 2006 + i, 100.0 + i, 1.0, None, None) for i in range(6)]
@@ -72,7 +106,7 @@ def test_secondary_upsert_equals_full_build(spark, scratch_dir):
              ("Y", 2012, 300.0, 1.0, None, None)]
     raw = RawTables(spark, write_raw(spark, scratch_dir + "/raw", countries=countries, economies=economies))
     m = incremental.SecondaryMaintainer(TableStore(spark, scratch_dir + "/store"), raw.countries())
-    m.initialize(raw.economies())
+    m.build(raw.economies())
     batch_df = spark.createDataFrame(batch, raw.economies().schema)
     m.upsert(batch_df)
     m.upsert(batch_df)
