@@ -21,9 +21,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _date_of_epoch_seconds(seconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor(seconds / F.lit(_SECONDS_PER_DAY)).cast("int"))
+
+
 def _year_of_epoch_seconds(seconds: Column) -> Column:
-    days = F.floor(seconds / F.lit(_SECONDS_PER_DAY)).cast("int")
-    return F.year(F.date_from_unix_date(days))
+    return F.year(_date_of_epoch_seconds(seconds))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC."""
+    return _date_of_epoch_seconds(F.unix_seconds(_col(ts)))
 
 
 def utc_year(ts: Column | str) -> Column:

@@ -19,11 +19,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.plans import codebooks, diagnostics, primary, reports, results, secondary
+from basketlens.plans import affordability, codebooks, comparisons, diagnostics, prices, primary, reports, results, secondary
+from basketlens.plans.exports import export_reports
 from basketlens.plans.incremental import PRIMARY_TABLE, SECONDARY_TABLE
-from basketlens.plans.refresh import StoredTables, refresh_stale
+from basketlens.plans.refresh import RESULTS, StoredTables, refresh_stale
 from basketlens.session import path_join, warehouse_root
-from basketlens.settings import PrimaryParams, SecondaryParams
+from basketlens.settings import LAST_YEAR, PrimaryParams, SecondaryParams
 from basketlens.sources.raw import RawTables, schema_report
 from basketlens.sources.store import TableStore
 
@@ -87,10 +88,9 @@ def build_primary_custom(
 ) -> DataFrame:
     """Build and store the fact table for a chosen span and minimum group sizes."""
     params = PrimaryParams(first_year, last_year, min_wage_rows, min_price_rows)
-    name = f"build_primary_{first_year}_{last_year}_{min_wage_rows}_{min_price_rows}"
     tables = stored_tables(spark, raw_dir)
-    tables.build_primary(params, name)
-    return tables.store.read(name)
+    tables.build_primary(params)
+    return tables.primary(params)
 
 
 def build_secondary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -313,6 +313,91 @@ def secondary_duplicate_country_years(spark: SparkSession, raw_dir: str) -> Data
     return reports.secondary_duplicate_country_years(stored_tables(spark, raw_dir).secondary())
 
 
+# -- prices in detail -----------------------------------------------------------
+
+def price_outliers(spark: SparkSession, raw_dir: str, ranges: float = prices.OUTLIER_RANGES) -> DataFrame:
+    """Prices far outside the quartiles of their food and year."""
+    raw = RawTables(spark, raw_dir)
+    return prices.price_outliers(raw.price(), raw.price_category(), ranges)
+
+
+def comparable_unit_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly food prices per kilogram, litre or piece, with ranks."""
+    raw = RawTables(spark, raw_dir)
+    return prices.comparable_unit_prices(raw.price(), raw.price_category())
+
+
+def food_price_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How dear each food usually is in each calendar month, apart from the trend."""
+    raw = RawTables(spark, raw_dir)
+    return prices.food_price_seasonality(raw.price(), raw.price_category())
+
+
+def national_price_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """National yearly food prices next to the mean of the regional ones."""
+    raw = RawTables(spark, raw_dir)
+    return prices.national_price_check(raw.price(), raw.price_category())
+
+
+def price_shock_episodes(spark: SparkSession, raw_dir: str, threshold: float = prices.SHOCK_GROWTH) -> DataFrame:
+    """Stretches of weeks in which a food costs far more than a year before."""
+    raw = RawTables(spark, raw_dir)
+    return prices.price_shock_episodes(raw.price(), raw.price_category(), threshold)
+
+
+# -- affordability over time and in comparison -----------------------------------
+
+def affordability_index(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chained yearly price and wage indexes over what neighbouring years share."""
+    return affordability.affordability_index(stored_tables(spark, raw_dir).primary())
+
+
+def affordability_forecast(spark: SparkSession, raw_dir: str, ahead: int = 2) -> DataFrame:
+    """Wages, prices and purchasing power ``ahead`` years past the period, next to the observed ones."""
+    params = PrimaryParams(last_year=LAST_YEAR + ahead)
+    return affordability.affordability_forecast(stored_tables(spark, raw_dir).primary(params), ahead=ahead)
+
+
+def wage_growth_decomposition(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly change in the mean wage, split into pay and staff effects."""
+    raw = RawTables(spark, raw_dir)
+    return affordability.wage_growth_decomposition(raw.payroll(), raw.payroll_branch(), raw.payroll_unit())
+
+
+def regional_purchasing_power(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What a region's yearly mean wage buys at its own prices."""
+    raw = RawTables(spark, raw_dir)
+    return comparisons.regional_purchasing_power(raw.payroll_regional(), raw.price(), raw.price_category())
+
+
+def regional_source_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Wage and price rows per region and year, regions known to one source only included."""
+    raw = RawTables(spark, raw_dir)
+    return comparisons.regional_source_coverage(raw.payroll_regional(), raw.price())
+
+
+def european_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ranks of the European countries in per-capita GDP, gini and taxes, year by year."""
+    return comparisons.european_comparison(stored_tables(spark, raw_dir).secondary())
+
+
+def gdp_time_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Correlation of GDP growth with wage and price growth of the same and the next year."""
+    return comparisons.gdp_time_shift(stored_tables(spark, raw_dir).result("gdp_wage_price_growth"))
+
+
+def key_results_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The answers to the five research questions; stored as a result table."""
+    tables = stored_tables(spark, raw_dir)
+    answers = comparisons.key_results({name: tables.result(name) for name in RESULTS})
+    return _write_and_read(tables.store, "key_results_summary", answers)
+
+
+def export_result_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the result tables as ordered text files; one row per line of each report."""
+    return export_reports(stored_tables(spark, raw_dir))
+
+
 # -- codebooks ----------------------------------------------------------------
 
 def codebook_branches(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ the decision to broadcast only affects memory use, never results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +50,26 @@ def join_dimension(
     return fact.join(maybe_broadcast(dim, max_rows), on=on, how=how)
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, salts: int) -> DataFrame:
-    """Equi-join on a key with few distinct values, spread over ``salts`` tasks.
+def salted_join(big: DataFrame, small: DataFrame, keys: str | Sequence[str], spread_by: str, salts: int) -> DataFrame:
+    """Equi-join on keys with few distinct values, spread over ``salts`` tasks.
 
     Rows of ``big`` get a salt from a hash of ``spread_by``; every row of
-    ``small`` is repeated once per salt. The join on (key, salt) then spreads
+    ``small`` is repeated once per salt. The join on (keys, salt) then spreads
     each key's pairs over ``salts`` tasks instead of one, and each pair is
     produced exactly once.
     """
     salt = "_salt"
     b = big.withColumn(salt, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
     s = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
-    return b.join(s, [key, salt]).drop(salt)
+    return b.join(s, [*([keys] if isinstance(keys, str) else keys), salt]).drop(salt)
+
+
+def join_per_group(big: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, max_rows: int) -> DataFrame:
+    """Join each row with the one row of its group, whatever share of all rows the group holds.
+
+    ``max_rows`` is an upper bound of the rows of ``groups``. Within the limit they
+    are broadcast, beyond it the join is salted.
+    """
+    if max_rows <= BROADCAST_ROW_LIMIT:
+        return big.join(F.broadcast(groups), list(keys))
+    return salted_join(big, groups, keys, spread_by, salts=64)

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from basketlens.functions.numeric import round_half_up
 from basketlens.sources.rows import rows_frame
 
-# Relative standard deviation asked of approximate distinct counts.
-APPROX_RSD = 0.02
+# Relative standard deviation asked of approximate distinct counts: 5 % is then five deviations away.
+APPROX_RSD = 0.01
 # Counts below this value are reported exactly even in approximate profiles.
 EXACT_BELOW = 100
 
@@ -85,3 +85,18 @@ def null_coverage(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
     for c in columns:
         out = out.withColumn(f"pct_{c}", pct_of(F.col(f"n_{c}"), F.col("n_rows")))
     return out
+
+
+def key_coverage(left: DataFrame, right: DataFrame, keys: Sequence[str], left_count: str, right_count: str) -> DataFrame:
+    """Rows per key in two tables, keys that only one of them has included.
+
+    A key missing on one side has a count of 0 there. NULL is a key like any
+    other. Both sides are aggregated before they meet, so a key that holds many
+    rows costs no more than others.
+    """
+    counts = [df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)) for df, name in ((left, left_count), (right, right_count))]
+    first, second = (
+        counted.withColumn(other, F.lit(0).cast("long")) for counted, other in zip(counts, (right_count, left_count))
+    )
+    both = first.unionByName(second).groupBy(*keys)
+    return both.agg(F.sum(left_count).alias(left_count), F.sum(right_count).alias(right_count))

@@ -256,20 +256,27 @@ def unknown_codes(
     price: DataFrame,
     categories: DataFrame,
 ) -> DataFrame:
-    """Non-null fact codes that no codebook defines, with fact row counts."""
+    """Non-null fact codes that no codebook defines, with fact row counts.
+
+    Payroll rows are first counted per combination of all four codes, in one scan;
+    the few combinations then serve every code column.
+    """
+    codes = ["industry_branch_code", "unit_code", "value_type_code", "calculation_code"]
+    combinations = payroll.groupBy(*codes).agg(F.count(F.lit(1)).alias("n"))
+    prices = price.groupBy("category_code").agg(F.count(F.lit(1)).alias("n"))
 
     def missing(fact: DataFrame, code: F.Column, column: str, book: DataFrame) -> DataFrame:
-        counts = fact.where(code.isNotNull()).groupBy(code.alias("code")).agg(F.count(F.lit(1)).alias("n_rows"))
+        counts = fact.where(code.isNotNull()).groupBy(code.alias("code")).agg(F.sum("n").alias("n_rows"))
         known = book.select(F.col("code").cast(counts.schema["code"].dataType).alias("code")).distinct()
         left = counts.join(maybe_broadcast(known), "code", "left_anti")
         return left.select(F.lit(column).alias("column"), F.col("code").cast("string").alias("code"), "n_rows")
 
     parts = [
-        missing(payroll, F.rtrim("industry_branch_code"), "industry_branch_code", branches),
-        missing(payroll, F.col("unit_code"), "unit_code", units),
-        missing(payroll, F.col("value_type_code"), "value_type_code", value_types),
-        missing(payroll, F.col("calculation_code"), "calculation_code", calculations),
-        missing(price, F.col("category_code"), "category_code", categories),
+        missing(combinations, F.rtrim("industry_branch_code"), "industry_branch_code", branches),
+        missing(combinations, F.col("unit_code"), "unit_code", units),
+        missing(combinations, F.col("value_type_code"), "value_type_code", value_types),
+        missing(combinations, F.col("calculation_code"), "calculation_code", calculations),
+        missing(prices, F.col("category_code"), "category_code", categories),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -42,8 +42,8 @@ PRIMARY_COLUMNS = (
 )
 
 
-def wage_rows(payroll: DataFrame, params: PrimaryParams = PrimaryParams()) -> DataFrame:
-    """Payroll rows of the wage series that pass the row filters (branch not yet checked)."""
+def wage_series(payroll: DataFrame, params: PrimaryParams = PrimaryParams()) -> DataFrame:
+    """Rows of the chosen payroll series in the period with a positive value."""
     p = params
     return payroll.where(
         (F.col("value_type_code") == p.value_type)
@@ -52,8 +52,12 @@ def wage_rows(payroll: DataFrame, params: PrimaryParams = PrimaryParams()) -> Da
         & F.col("payroll_year").between(p.first_year, p.last_year)
         & F.col("value").isNotNull()
         & (F.col("value") > 0)
-        & F.col("industry_branch_code").isNotNull()
-    ).select(
+    )
+
+
+def wage_rows(payroll: DataFrame, params: PrimaryParams = PrimaryParams()) -> DataFrame:
+    """Payroll rows of the wage series that pass the row filters (branch not yet checked)."""
+    return wage_series(payroll, params).where(F.col("industry_branch_code").isNotNull()).select(
         F.col("payroll_year").alias("year"),
         F.rtrim(F.col("industry_branch_code")).alias("branch_code"),
         F.col("unit_code"),

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from basketlens.plans import primary, results, secondary
+from basketlens.plans import results
 from basketlens.plans.incremental import PRIMARY_TABLE, SECONDARY_TABLE, PrimaryMaintainer, SecondaryMaintainer
 from basketlens.settings import PrimaryParams
 from basketlens.sources.raw import RawTables, require_valid_schemas
@@ -56,6 +56,13 @@ RESULTS: dict[str, ResultTable] = {
 }
 
 
+def primary_table_name(params: PrimaryParams) -> str:
+    """Name of the stored fact table for a span of years and minimum group sizes."""
+    if params == PrimaryParams():
+        return PRIMARY_TABLE
+    return f"{PRIMARY_TABLE}_{params.first_year}_{params.last_year}_{params.min_wage_rows}_{params.min_price_rows}"
+
+
 class StoredTables:
     """The stored tables of one raw folder.
 
@@ -86,8 +93,9 @@ class StoredTables:
         latest = self.store.latest(name)
         if latest is None:
             return False
-        if name in STAGE_INPUTS:
-            return self._inputs(name).items() <= latest.inputs.items()
+        if name not in RESULTS:
+            stage = name if name in STAGE_INPUTS else PRIMARY_TABLE
+            return self._inputs(stage).items() <= latest.inputs.items()
         stages = RESULTS[name].stages
         return all(self.is_current(stage) for stage in stages) and latest.inputs == self._stage_inputs(stages)
 
@@ -103,8 +111,9 @@ class StoredTables:
             self.store, raw.payroll_branch(), raw.payroll_unit(), raw.price_category(), params, table
         )
 
-    def build_primary(self, params: PrimaryParams = PrimaryParams(), table: str = PRIMARY_TABLE) -> None:
+    def build_primary(self, params: PrimaryParams = PrimaryParams()) -> None:
         """Build the fact table from the raw tables, whatever is stored."""
+        table = primary_table_name(params)
         require_valid_schemas(self.raw.spark, self.raw, list(STAGE_INPUTS[PRIMARY_TABLE]))
         self.maintainer(params, table).build(self.raw.payroll(), self.raw.price(), self._inputs(PRIMARY_TABLE))
 
@@ -114,8 +123,8 @@ class StoredTables:
         maintainer = SecondaryMaintainer(self.store, self.raw.countries())
         maintainer.build(self.raw.economies(), self._inputs(SECONDARY_TABLE))
 
-    def primary(self) -> DataFrame:
-        return self._ensure(PRIMARY_TABLE, self.build_primary)
+    def primary(self, params: PrimaryParams = PrimaryParams()) -> DataFrame:
+        return self._ensure(primary_table_name(params), lambda: self.build_primary(params))
 
     def secondary(self) -> DataFrame:
         return self._ensure(SECONDARY_TABLE, self.build_secondary)
@@ -171,23 +180,3 @@ def refresh_stale(raw: RawTables, store: TableStore, parallel: int = len(RESULTS
         ]
     )
     return rows_frame(raw.spark, rows, schema)
-
-
-def _counts_sql() -> str:
-    tables = [
-        (PRIMARY_TABLE, primary.PRIMARY_SQL),
-        (SECONDARY_TABLE, secondary.SECONDARY_SQL),
-        ("wage_change_by_industry", results.WAGE_CHANGE_SQL),
-        ("purchasing_power_change", results.MILK_BREAD_POWER_CHANGE_SQL),
-        ("food_inflation_ranking", results.FOOD_INFLATION_SQL),
-        ("price_wage_growth_gap", results.PRICE_WAGE_GROWTH_GAP_SQL),
-        ("gdp_wage_price_growth", results.HOME_GDP_WAGE_PRICE_GROWTH_SQL),
-        ("gdp_comovement_summary", results.GDP_COMOVEMENT_SQL),
-    ]
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql}) AS t" for name, sql in tables
-    )
-
-
-# Reference SQL of the refresh report: the row count of every table it writes.
-REFRESH_COUNTS_SQL = _counts_sql()

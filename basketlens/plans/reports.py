@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.bands import GINI_COMPLETE, GINI_PARTIAL, GINI_SPARSE
 from basketlens.functions.numeric import exact_mean, growth_of_means, mean_parts, pct_change, pct_change_double, round_half_up
-from basketlens.operators.profile import approx_table_profile, null_coverage, table_profile
+from basketlens.operators.profile import approx_table_profile, key_coverage, null_coverage, table_profile
 from basketlens.operators.ranking import top_k
 from basketlens.operators.window import with_previous
 from basketlens.plans import sql_text as q
@@ -105,13 +105,8 @@ def gini_coverage_by_country(secondary: DataFrame) -> DataFrame:
 
 def year_coverage(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     """Per year of the fact table: its rows and the macro table's rows (0 when none)."""
-    p = primary.groupBy("year").agg(F.count(F.lit(1)).alias("n_primary"))
-    s = secondary.groupBy("year").agg(F.count(F.lit(1)).alias("n_secondary"))
-    return p.join(s, "year", "left").select(
-        F.col("year").cast("int").alias("year"),
-        "n_primary",
-        F.coalesce(F.col("n_secondary"), F.lit(0)).cast("long").alias("n_secondary"),
-    )
+    counts = key_coverage(primary, secondary, ["year"], "n_primary", "n_secondary")
+    return counts.where(F.col("n_primary") > 0).select(F.col("year").cast("int").alias("year"), "n_primary", "n_secondary")
 
 
 def _industry_means(primary: DataFrame) -> DataFrame:

@@ -366,29 +366,6 @@ WHERE ends.later - ends.earlier IS NOT NULL
     return q.over_stages(body, primary_sql)
 
 
-def power_change_sql(foods=(MILK_CODE, BREAD_CODE), first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> str:
-    food_filter = "" if foods is None else f"food_code IN ({', '.join(str(f) for f in foods)}) AND "
-    body = f"""
-WITH m AS (
-    SELECT food_code, food_name, year, {q.mean('purchasing_power')} AS k
-    FROM primary_rows
-    WHERE {food_filter}year IN ({first_year}, {last_year})
-      AND purchasing_power IS NOT NULL AND purchasing_power > 0
-    GROUP BY food_code, food_name, year
-), v AS (
-    SELECT food_code, food_name,
-           max(CASE WHEN year = {first_year} THEN k END) AS k0,
-           max(CASE WHEN year = {last_year} THEN k END) AS k1
-    FROM m GROUP BY food_code, food_name
-)
-SELECT food_code, food_name, {q.rnd('k0', 2)} AS power_first, {q.rnd('k1', 2)} AS power_last,
-       {q.rnd('k1 - k0', 2)} AS change, {q.rnd(q.pct('k1', 'k0'), 2)} AS change_pct,
-       {q.band(q.pct('k1', 'k0'), POWER_TREND, POWER_TREND_DEFAULT)} AS trend
-FROM v WHERE k0 IS NOT NULL AND k1 IS NOT NULL
-"""
-    return q.over_stages(body, PRIMARY_SQL)
-
-
 def endpoints_sql(foods=(MILK_CODE, BREAD_CODE), first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> str:
     body = f"""
 SELECT food_code, food_name, year::INTEGER AS year,
@@ -401,33 +378,6 @@ GROUP BY food_code, food_name, year
     return q.over_stages(body, PRIMARY_SQL)
 
 
-def inflation_sql(
-    first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR, min_changes: int = MIN_INFLATION_CHANGES
-) -> str:
-    body = f"""
-WITH m AS (
-    SELECT food_code, food_name, year, {q.mean('price')} AS mp
-    FROM primary_rows
-    WHERE price IS NOT NULL AND price > 0 AND year BETWEEN {first_year} AND {last_year}
-    GROUP BY food_code, food_name, year
-), l AS (
-    SELECT *, lag(mp) OVER (PARTITION BY food_code ORDER BY year) AS prev FROM m
-), c AS (
-    SELECT food_code, food_name, {q.rnd(q.pct('mp', 'prev'), 2)} AS ch
-    FROM l WHERE prev IS NOT NULL
-)
-SELECT food_code, food_name, count(ch) AS n_changes,
-       {q.rnd(q.mean('ch'), 2)} AS mean_change,
-       min(ch)::DECIMAL(18,2) AS min_change, max(ch)::DECIMAL(18,2) AS max_change,
-       {q.rnd('stddev_samp(ch::DOUBLE)', 2)} AS volatility,
-       {q.band(q.mean('ch'), INFLATION_BAND, INFLATION_BAND_DEFAULT)} AS band
-FROM c WHERE ch IS NOT NULL
-GROUP BY food_code, food_name
-HAVING count(ch) >= {min_changes}
-"""
-    return q.over_stages(body, PRIMARY_SQL)
-
-
 def _yearly_means_cte(first_year: int, last_year: int, positive_only: bool = True) -> str:
     positive = " AND price IS NOT NULL AND price > 0 AND avg_wage IS NOT NULL AND avg_wage > 0" if positive_only else ""
     return f"""y AS (
@@ -529,18 +479,13 @@ FROM c GROUP BY country
 # Reference SQL of each result, named for what it computes.
 WAGE_CHANGE_SQL = wage_change_sql()
 WAGE_CHANGE_2008_2016_SQL = wage_change_sql(2008, 2016)
-MILK_BREAD_POWER_CHANGE_SQL = power_change_sql()
-ALL_FOODS_POWER_CHANGE_SQL = power_change_sql(None)
 MILK_BREAD_ENDPOINTS_SQL = endpoints_sql()
-FOOD_INFLATION_SQL = inflation_sql()
-FOOD_INFLATION_2008_2016_SQL = inflation_sql(2008, 2016, 4)
 PRICE_WAGE_GROWTH_GAP_SQL = growth_gap_sql()
 HOME_GDP_WAGE_PRICE_GROWTH_SQL = gdp_growth_sql()
 FIRST_COUNTRY_GDP_WAGE_PRICE_GROWTH_SQL = gdp_growth_sql(
     "(SELECT min(country) FROM secondary_rows)"
 )
 PRICE_WAGE_GROWTH_GAP_2008_2016_SQL = growth_gap_sql(2008, 2016)
-MILK_BREAD_POWER_CHANGE_2008_2016_SQL = power_change_sql(first_year=2008, last_year=2016)
 GDP_COMOVEMENT_SQL = comovement_sql()
 GDP_COMOVEMENT_THRESHOLD_3_SQL = comovement_sql(3)
 GDP_COMOVEMENT_BY_COUNTRY_SQL = comovement_by_country_sql()

@@ -66,10 +66,7 @@ def finish_secondary(joined: DataFrame) -> DataFrame:
         "gdp",
         "gini",
         "taxes",
-        F.when(
-            (F.col("population") > 0) & F.col("gdp").isNotNull(),
-            round_half_up(F.col("gdp") / F.col("population"), 2),
-        ).alias("gdp_per_capita"),
+        round_half_up(F.col("gdp") / F.col("population"), 2).alias("gdp_per_capita"),
         band(F.col("population"), SIZE_CLASS, SIZE_CLASS_DEFAULT).alias("size_class"),
     )
 
@@ -96,8 +93,7 @@ def _secondary_sql(first_year: int = 2006, last_year: int = 2018) -> str:
     return f"""
 SELECT DISTINCT c.country, c.capital_city, c.region_in_world AS region, c.population,
        e.year::INTEGER AS year, e.gdp, e.gini, e.taxes,
-       CASE WHEN c.population > 0 AND e.gdp IS NOT NULL
-            THEN round((e.gdp / c.population)::DECIMAL(38,10), 2)::DECIMAL(18,2) END AS gdp_per_capita,
+       round((e.gdp / c.population)::DECIMAL(38,10), 2)::DECIMAL(18,2) AS gdp_per_capita,
        CASE WHEN c.population > 50000000 THEN 'VELKÁ'
             WHEN c.population > 10000000 THEN 'STŘEDNÍ'
             WHEN c.population > 1000000 THEN 'MALÁ'

@@ -33,7 +33,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -61,6 +61,20 @@ COMMIT_SCHEMA = T.StructType(
 
 # The dataset that ``read`` returns unless another one is named.
 ROWS = "rows"
+# The dataset that holds a table as delimited text.
+TEXT = "csv"
+# Quotes inside quoted text are doubled; blanks at the ends belong to the text;
+# nothing between separators is NULL, and two quotes are empty text.
+TEXT_FORMAT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "lineSep": "\n",
+}
+# What the parser puts in place of nothing. It must differ from empty text, which would be taken for NULL too.
+TEXT_READ = TEXT_FORMAT | {"nullValue": "\u0000"}
 
 
 @dataclass(frozen=True)
@@ -188,6 +202,22 @@ class TableStore:
         """Rows of a dataset that is written and not yet committed."""
         return self._read_paths(self._dataset_dir(name, staged.dataset), staged.schema, [p for _, p, n in staged.parts if n > 0])
 
+    def write_text(self, name: str, df: DataFrame, order: Sequence[Column]) -> Commit:
+        """Replace a table of text by the rows of ``df`` in order, as one UTF-8 file with a header.
+
+        One task sorts and writes the rows: meant for what people read, not for large tables.
+        """
+        folder = path_join(self._dataset_dir(name, TEXT), f"run={uuid.uuid4().hex}")
+        df.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists").options(**TEXT_FORMAT).csv(folder)
+        n_rows = self.spark.read.schema(df.schema).options(**TEXT_READ).csv(folder).count()
+        return self.commit(name, [Staged(TEXT, folder, df.schema, None, ((None, folder, n_rows),))])
+
+    def read_text(self, name: str) -> DataFrame:
+        """Current version of a table that ``write_text`` wrote."""
+        row = self.latest(name).of(TEXT)[0]
+        schema = T.StructType.fromJson(json.loads(row.schema_json))
+        return self.spark.read.schema(schema).options(**TEXT_READ).csv(row.path)
+
     def _read_paths(self, base: str, schema: T.StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)

@@ -3,19 +3,15 @@
 import pytest
 
 from basketlens import jobs
-from basketlens.plans import codebooks, diagnostics, primary, refresh, reports, results, secondary
+from basketlens.plans import affordability, codebooks, comparisons, diagnostics, prices, primary, reports, results, secondary
 from tests.oracle import diff
 
 CASES = {
     "build_primary_custom": (jobs.build_primary_custom, primary.PRIMARY_CUSTOM_SQL),
     "wage_change_by_industry": (jobs.wage_change_by_industry, results.WAGE_CHANGE_SQL),
     "wage_change_custom_years": (jobs.wage_change_custom_years, results.WAGE_CHANGE_2008_2016_SQL),
-    "purchasing_power_change": (jobs.purchasing_power_change, results.MILK_BREAD_POWER_CHANGE_SQL),
     "purchasing_power_endpoints": (jobs.purchasing_power_endpoints, results.MILK_BREAD_ENDPOINTS_SQL),
-    "power_change_all_foods": (jobs.power_change_all_foods, results.ALL_FOODS_POWER_CHANGE_SQL),
     "power_change_by_industry_food": (jobs.power_change_by_industry_food, reports.POWER_CHANGE_BY_INDUSTRY_FOOD_SQL),
-    "food_inflation_ranking": (jobs.food_inflation_ranking, results.FOOD_INFLATION_SQL),
-    "inflation_ranking_custom_period": (jobs.inflation_ranking_custom_period, results.FOOD_INFLATION_2008_2016_SQL),
     "price_wage_growth_gap": (jobs.price_wage_growth_gap, results.PRICE_WAGE_GROWTH_GAP_SQL),
     "gdp_wage_price_growth": (jobs.gdp_wage_price_growth, results.HOME_GDP_WAGE_PRICE_GROWTH_SQL),
     "gdp_wage_price_growth_custom_country": (
@@ -67,9 +63,15 @@ CASES = {
     "price_wage_growth_gap_custom_period": (
         jobs.price_wage_growth_gap_custom_period, results.PRICE_WAGE_GROWTH_GAP_2008_2016_SQL,
     ),
-    "power_change_custom_years": (jobs.power_change_custom_years, results.MILK_BREAD_POWER_CHANGE_2008_2016_SQL),
     "regional_price_means": (jobs.regional_price_means, primary.REGIONAL_PRICE_MEANS_SQL),
-    "refresh_all_results": (jobs.refresh_all_results, refresh.REFRESH_COUNTS_SQL),
+    "price_outliers": (jobs.price_outliers, prices.PRICE_OUTLIERS_SQL),
+    "food_price_seasonality": (jobs.food_price_seasonality, prices.FOOD_PRICE_SEASONALITY_SQL),
+    "national_price_check": (jobs.national_price_check, prices.NATIONAL_PRICE_CHECK_SQL),
+    "price_shock_episodes": (jobs.price_shock_episodes, prices.PRICE_SHOCK_EPISODES_SQL),
+    "wage_growth_decomposition": (jobs.wage_growth_decomposition, affordability.WAGE_GROWTH_DECOMPOSITION_SQL),
+    "european_comparison": (jobs.european_comparison, comparisons.EUROPEAN_COMPARISON_SQL),
+    "regional_purchasing_power": (jobs.regional_purchasing_power, comparisons.REGIONAL_PURCHASING_POWER_SQL),
+    "regional_source_coverage": (jobs.regional_source_coverage, comparisons.REGIONAL_SOURCE_COVERAGE_SQL),
 }
 
 
