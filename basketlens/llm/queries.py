@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import (
+    centroid_clustering,
     compression,
     decontamination,
+    filter_audit,
     fingerprint_dedup,
     html_extraction,
     language_id,
     line_dedup,
+    minhash_forest,
     packing,
     token_counts,
     url_filter,
@@ -84,3 +87,22 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequence that each piece of each document goes to."""
     return packing.pack_documents(table(spark, sf_dir, "documents"))
+
+
+def filter_order_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per language.
+
+    A short, B repetitive, C shouting, D marked-up, E copy of a document with a smaller id.
+    """
+    failures = filter_audit.count_failures(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    return filter_audit.audit_orders(failures, "ABCDE")
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of documents that share 85 % of their word shingles, and which one to keep."""
+    return minhash_forest.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return centroid_clustering.cluster_vectors(table(spark, sf_dir, "embeddings"))
