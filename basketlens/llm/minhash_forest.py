@@ -209,12 +209,12 @@ def near_duplicates(
 
         roots = link_sets(sets.select("key", "signature"), texts_of, shingle_words, percent, write)
         rooted = sets.join(broadcast_if_small(roots), sets["key"] == roots["node"], "left").select(
-            "key", "first_id", "n", F.coalesce("root", "key").alias("root"), F.col("root").isNotNull().alias("linked")
+            "key", "first_id", "n", F.coalesce("root", "key").alias("root")
         )
         rooted = write(rooted, "rooted")
-        smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
         # Texts that resemble no other are their own group and need no lookup.
-        groups = rooted.where("linked OR n > 1").join(smallest, "root").select("key", "component_id")
+        smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("n").alias("size")).where("size > 1")
+        groups = rooted.join(smallest, "root").select("key", "component_id")
         groups = write_and_reread(groups, "groups")
     return spread_groups(rows, groups, id_col)
 
