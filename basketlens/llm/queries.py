@@ -28,6 +28,12 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path_join(sf_dir, f"{name}.parquet"))
 
 
+def tokenizer_file(name: str) -> bytes:
+    """Content of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return fingerprint_dedup.near_duplicates(table(spark, sf_dir, "documents"))
@@ -74,8 +80,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count of every document, and how much of it fits into a sequence of 1,024 tokens."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        tokenizer = file.read()
+    tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
     return token_counts.count_tokens(table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
 
 
@@ -85,8 +90,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training sequence that each piece of each document goes to."""
-    return packing.pack_documents(table(spark, sf_dir, "documents"))
+    """The training sequence that each piece of each document goes to, counted in tokens."""
+    return packing.pack_texts(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def filter_order_effects(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Operators that compare documents with each other, against brute force on small made-up corpora."""
 
+import os
 import random
 import re
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from basketlens.llm import decontamination, fingerprint_dedup, license_scan, line_dedup, packing
 from basketlens.llm.components import connected_components
@@ -189,6 +191,60 @@ def test_packing_holds_everything_once(spark, capacities):
     assert packing.pack_documents(docs.limit(0), length=F.col("n")).count() == 0
 
 
+def least_cost(lengths, capacities):
+    """Cost of the best packing, by trying every way to group the lengths."""
+    price = lambda total: min(c for c in capacities if c >= total) + packing.SEQUENCE_COST
+
+    def best(rest, sums):
+        if not rest:
+            return sum(map(price, sums))
+        first, *others = rest
+        joined = (best(others, [*sums[:i], s + first, *sums[i + 1 :]]) for i, s in enumerate(sums) if s + first <= max(capacities))
+        return min([*joined, best(others, [*sums, first])])
+
+    return best(lengths, [])
+
+
+def test_packing_costs_little_more_than_the_best():
+    rng = random.Random(5)
+    capacities, spent, least = (256, 512, 1024), 0, 0
+    for _ in range(60):
+        lengths = [rng.choice([rng.randint(1, 1024), rng.randint(1, 200)]) for _ in range(7)]
+        number, _, capacity = packing.pack(lengths, capacities)
+        cost = sum(c + packing.SEQUENCE_COST for c in dict(zip(number.tolist(), capacity.tolist(), strict=True)).values())
+        wanted = least_cost(lengths, capacities)
+        assert wanted <= cost <= 1.5 * wanted
+        spent, least = spent + cost, least + wanted
+    assert spent <= 1.1 * least
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_texts_are_packed_by_their_tokens(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    rng = random.Random(6)
+    parts = ["word ", "it's", "  ", "\n", "é", "12", "!", "語", "😀", "𒀀", "　", "<|endoftext|>"]
+    texts = [None, "", " ", "short", "short", "𒀀" * 200, " " * 300_000, "^" * 300_000, "語" * 3000] + ["".join(rng.choices(parts, k=rng.randint(1, 400))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, piece string")
+    rows = packing.pack_texts(docs, ranks, capacities=(32, 64, 128), pieces_per_group=500).orderBy("doc_id", "piece").collect()
+    bins, found = {}, {}
+    for r in rows:
+        bins.setdefault((r.bin, r.capacity), []).append(r.length)
+        found.setdefault(r.doc_id, []).append((r.piece, r.start, r.length))
+    assert all(sum(lengths) <= capacity for (_, capacity), lengths in bins.items()) and len({b for b, _ in bins}) == len(bins)
+    for i, text in enumerate(texts):
+        offsets = library.encode(text or "", add_special_tokens=False).offsets
+        starts = [start for _, start, _ in found[i]]
+        assert [p for p, _, _ in found[i]] == list(range(len(starts)))
+        assert [*starts[1:], len(offsets)] == [start + n for _, start, n in found[i]]
+        # Tokens of the same character have the same offsets, so none is parted.
+        assert all(offsets[s - 1][1] <= offsets[s][0] for s in starts[1:])
+    assert packing.pack_texts(docs.limit(0), ranks).count() == 0
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         ("repo/LICENSE", "Released under the MIT License."), ("repo/src/a.py", "code"), ("repo/src/b.py", "# Licensed under the Apache License, Version 2.0\ncode"),
