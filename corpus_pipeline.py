@@ -15,7 +15,8 @@ from basketlens.llm.decontamination import find_contamination
 from basketlens.llm.fingerprint_dedup import near_duplicates
 from basketlens.llm.language_id import UNDETERMINED, identify_language, learn_languages
 from basketlens.llm.line_dedup import deduplicate_lines
-from basketlens.llm.packing import pack_documents
+from basketlens.llm.packing import pack_texts
+from basketlens.llm.queries import tokenizer_file
 from basketlens.llm.storage import write_and_reread
 from basketlens.session import path_join
 
@@ -58,8 +59,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every piece of every document to a training sequence."""
-    return pack_documents(docs)
+    """Assign every piece of every document to a training sequence of so many tokens."""
+    return pack_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
