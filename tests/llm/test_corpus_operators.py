@@ -3,7 +3,9 @@
 import os
 import random
 import re
+import textwrap
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -262,3 +264,74 @@ def test_licences_are_found_and_inherited(spark):
     assert license_scan.scan_licenses(rows.limit(0)).count() == 0
 
 
+GPL_HEADER = [
+    "Frobnicator, a made-up program for this test. Copyright (C) 2019 Somebody",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+    "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU General Public License for more details.",
+    "You should have received a copy of the GNU General Public License along with this program; if not, write to the Free Software "
+    "Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+]
+MIT_TEXT = [
+    "Copyright (c) 2020 Somebody",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+    '"Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+    "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
+    "the following conditions:",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+]
+BSD_TEXT = [
+    "Copyright 2021 Somebody",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.",
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission.",
+]
+APACHE_HEADER = [
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may '
+    "obtain a copy of the License at",
+    "    http://www.apache.org/licenses/LICENSE-2.0",
+]
+GPL_TITLE = "                    GNU GENERAL PUBLIC LICENSE\n                       Version {}\n\n Copyright (C) Free Software Foundation, Inc.\n"
+GPL_TITLE += " Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is not allowed.\n"
+
+
+def wrapped(paragraphs, sign="", start="", end=""):
+    lines = [line for p in paragraphs for line in [*textwrap.wrap(p, 70), ""]]
+    return "\n".join([*[start] * bool(start), *(f"{sign}{line}" for line in lines), *[end] * bool(end)])
+
+
+def test_wrapped_headers_and_licence_files(spark):
+    gpl = lambda version: [p.format(version) for p in GPL_HEADER]
+    files = {
+        "a/COPYING": (GPL_TITLE.format("3, 29 June 2007"), "GPL-3.0"), "b/COPYING": (GPL_TITLE.format("2, June 1991"), "GPL-2.0"),
+        "c/LICENSE": (wrapped(MIT_TEXT), "MIT"), "d/LICENSE.txt": (wrapped(BSD_TEXT), "BSD-3-Clause"), "e/LICENSE": (wrapped(BSD_TEXT[:-1]), "BSD-2-Clause"),
+        "f/a.c": (wrapped(gpl(2), " * ", "/*", " */") + "\nint main() {}", "GPL-2.0"), "f/b.py": (wrapped(gpl(3), "# ") + "\nimport os", "GPL-3.0"),
+        "f/c.js": (wrapped(APACHE_HEADER, "// ") + "\nlet x", "Apache-2.0"), "f/d.c": (wrapped(gpl(2), "", "/*", "*/"), "GPL-2.0"),
+        "f/e.rs": (wrapped(BSD_TEXT, "// ") + "\nfn main() {}", "BSD-3-Clause"), "f/f.lisp": (wrapped(MIT_TEXT, ";; "), "MIT"),
+        "f/long.txt": ("no notice here, but a license is named\n" * 50_000, None),
+        **{f"{folder}/deep/er/code": ("code", None) for folder in "abcdef"},
+    }
+    rows = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    found = {r.path: r for r in license_scan.scan_licenses(rows).collect()}
+    assert {path: r.own_license for path, r in found.items()} == {path: name for path, (_, name) in files.items()}
+    inherited = [found[f"{folder}/deep/er/code"].license for folder in "abcdef"]
+    assert inherited == ["GPL-3.0", "GPL-2.0", "MIT", "BSD-3-Clause", "BSD-2-Clause", None]
+
+
+def test_closest_template_equals_dense_vectors():
+    templates = [("A", "one two two three"), ("B", "two 2.0 four"), ("C", "five")]
+    matcher = license_scan.LicenseMatcher(templates)
+    rng = random.Random(11)
+    for _ in range(50):
+        notice = " ".join(rng.choices(["one", "Two", "three", "2.0", "four", "five", "six"], k=rng.randint(1, 9)))
+        terms = sorted(set(notice.lower().split()) | {t for _, text in templates for t in text.split()})
+        rarity = np.array([np.log(4 / (sum(t in text.split() for _, text in templates) + 1)) + 1 for t in terms])
+        vector = lambda text, terms=terms, rarity=rarity: np.array([text.lower().split().count(t) for t in terms]) * rarity
+        unit = lambda v: v / np.linalg.norm(v)
+        cosines = {name: unit(vector(notice)) @ unit(vector(text)) for name, text in templates}
+        cosine, name = matcher.closest(notice)
+        assert -cosine == pytest.approx(max(cosines.values())) and cosines[name] == pytest.approx(max(cosines.values()))
