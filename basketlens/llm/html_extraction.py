@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from basketlens.llm.boosted_trees import BoostedTrees
 from basketlens.llm.sample_pages import MARK, PageMaker
 
-TRAINING_PAGES = 500
+TRAINING_PAGES = 1_000
+TREES = 60
 PAGES_AT_A_TIME = 400
 
 # Elements with raw text, which hold no tags and run to the end of the page if their end tag is missing.
@@ -184,10 +185,18 @@ class Nodes:
         heading = np.isin(tags, ["h1", "h2", "h3", "h4", "h5", "h6"])
         item = np.isin(tags, ["li", "ul", "ol", "dl", "dt", "dd", "td", "tr"])
         some = np.maximum(text, 1)
+        # Titles in the subtree, and the share of the page's text that comes before the node. Nodes are numbered in page order.
+        titles = (tags == "h1").astype(float)
+        for level in reversed(levels[1:]):
+            np.add.at(titles, parent[level], titles[level])
+        before = np.concatenate(([0.0], np.cumsum(own[0])))[:-1]
+        before = (before - before[page]) / np.maximum(text[page], 1)
         return np.column_stack((
             np.array(self.depth), np.log1p(text), links / some, stop / some, text / np.maximum(runs, 1), nodes / some,
             aside, main, aside_above, main_above, inputs, siblings, text / np.maximum(text[up], 1), text / np.maximum(text[page], 1),
             links[up] / np.maximum(text[up], 1), heading, item, tags == "p",
+            titles, titles[up], before,
+            text[up] / np.maximum(text[page], 1), text[up] / np.maximum(runs[up], 1), stop[up] / np.maximum(text[up], 1),
         ))
 
     def kept(self, log_odds: np.ndarray) -> np.ndarray:
@@ -216,7 +225,7 @@ def train() -> BoostedTrees:
     wanted[[n for n, t in zip(nodes.run_node, nodes.run_text, strict=True) if MARK in t]] = True
     for level in reversed(nodes.levels()[1:]):
         np.logical_or.at(wanted, np.array(nodes.parent)[level], wanted[level])
-    return BoostedTrees().fit(nodes.features(), wanted.astype(float))
+    return BoostedTrees(trees=TREES).fit(nodes.features(), wanted.astype(float))
 
 
 def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:

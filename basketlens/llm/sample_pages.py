@@ -1,7 +1,9 @@
 """Made-up web pages with known main text, on which the extraction model is trained.
 
 Each page draws its layout, tags, class names and text lengths at random, so
-that the model has to weigh its features instead of learning one site.
+that the model has to weigh its features instead of learning one site. Many
+pages have names without a meaning, as those of another language or of a
+style generator have none for the model.
 """
 
 from __future__ import annotations
@@ -10,6 +12,9 @@ import random
 
 MARK = "\x01"  # stands at the start of every block that belongs to the main text
 
+# Share of pages whose names say nothing.
+UNFAMILIAR = 0.4
+
 MAIN = ("content", "article-body", "post", "entry-content", "story", "main-text", "page-content", "text")
 ASIDES = {
     "nav": ("nav", "navbar", "menu", "main-menu", "breadcrumb", "site-nav"),
@@ -25,6 +30,7 @@ ASIDES = {
 class PageMaker:
     def __init__(self, seed: int):
         self.rng = random.Random(seed)
+        self.unfamiliar = False
 
     def words(self, low: int, high: int, stops: bool = True) -> str:
         rng = self.rng
@@ -37,7 +43,8 @@ class PageMaker:
         rng = self.rng
         if rng.random() < bare:
             return f"<{tag}>{inner}</{tag}>"
-        return f'<{tag} {rng.choice(("class", "class", "id"))}="{rng.choice(names)}">{inner}</{tag}>'
+        name = self.words(1, 1, False) if self.unfamiliar else rng.choice(names)
+        return f'<{tag} {rng.choice(("class", "class", "id"))}="{name}">{inner}</{tag}>'
 
     def links(self, low: int, high: int) -> str:
         items = [f'<a href="#">{self.words(1, 3, False)}</a>' for _ in range(self.rng.randint(low, high))]
@@ -48,7 +55,10 @@ class PageMaker:
         if tag == "nav":
             inner = self.links(2, 9)
         elif tag == "section":
-            inner = "".join(f"<div><p>{self.words(2, 60)}</p></div>" for _ in range(rng.randint(1, 6)))
+            author = (lambda: f"<b>{self.words(1, 2, False)}</b> ") if rng.random() < 0.5 else str
+            inner = "".join(f"<div>{author()}<p>{self.words(2, 60)}</p></div>" for _ in range(rng.randint(1, 6)))
+            if rng.random() < 0.5:
+                inner = f"<h3>{self.words(1, 3, False)}</h3>{inner}"
         elif tag == "form":
             inner = f"<label>{self.words(1, 3, False)}</label><input><p>{self.words(1, 8)}</p>"
         elif tag == "aside":
@@ -60,7 +70,8 @@ class PageMaker:
 
     def main(self) -> str:
         rng = self.rng
-        blocks = [f"<h1>{MARK}{self.words(2, 12, False)}</h1>"] if rng.random() < 0.85 else []
+        title = rng.choice(("h1", "h1", "h1", "h2"))
+        blocks = [f"<{title}>{MARK}{self.words(2, 12, False)}</{title}>"] if rng.random() < 0.85 else []
         for _ in range(rng.choice((1, 2, 3, 5, 8, 14, 25))):
             kind = rng.random()
             if kind < 0.78:
@@ -83,6 +94,7 @@ class PageMaker:
 
     def page(self) -> str:
         rng = self.rng
+        self.unfamiliar = rng.random() < UNFAMILIAR
         before = [self.aside(t) for t in ("header", "nav", "div", "form", "aside") if rng.random() < 0.5]
         after = [self.aside(t) for t in ("section", "aside", "div", "form", "footer", "footer") if rng.random() < 0.45]
         rng.shuffle(before)

@@ -189,6 +189,30 @@ def test_odd_pages(spark):
     assert found[0].text == found[1].text == "" and all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_pages_with_unfamiliar_names():
+    # Pages made up for the test.
+    text = "Der Rat der Stadt hat gestern nach langer Debatte beschlossen, die alte Brücke zu sanieren. Die Arbeiten dauern zwei Jahre, sagte die Sprecherin."
+    article = ["Brücke wird saniert", f"{text} {text}", text, f"{text} {text} {text}"]
+    inner = f"<h1>{article[0]}</h1>" + "".join(f"<p>{t}</p>" for t in article[1:])
+    menu = '<div class="kopfzeile"><ul class="navi"><li><a href=/>Startseite</a></li><li><a href=/p>Politik</a></li><li><a href=/s>Sport</a></li></ul></div>'
+    side = '<div class="seitenleiste"><h3>Meistgelesen</h3><ul><li><a href=/1>Neues Bad</a></li><li><a href=/2>Alter Turm</a></li></ul></div>'
+    comments = (
+        '<div class="kommentare"><h3>Kommentare</h3><div class="beitrag"><b>Anna</b><p>Das wurde aber auch Zeit.</p></div>'
+        '<div class="beitrag"><b>Uwe</b><p>Und wer bezahlt das alles am Ende wieder?</p></div></div>'
+    )
+    imprint = '<div class="fusszeile"><p>Impressum | <a href=/d>Datenschutz</a> © 2024 Stadtblatt</p></div>'
+    blog = (
+        f"<div id=hd><a href=/>My blog</a></div><div id=c1><h2>On bridges</h2><p>{article[1]}</p><p>{text}</p></div>"
+        "<div id=c2><h4>Archives</h4><ul><li><a href=/1>May 2020</a></li><li><a href=/2>June 2020</a></li></ul></div><div id=ft>Powered by nothing</div>"
+    )
+    pages = [
+        f'<html><body>{menu}<div class="inhalt">{inner}</div>{comments}{side}{imprint}</body></html>',
+        f'<html><body><div class=rahmen>{menu}{side}<div class="x7f">{inner}</div>{comments}{imprint}</div></body></html>', blog,
+    ]
+    found = html_extraction.main_texts(pages, html_extraction.train())
+    assert found == ["\n\n".join(article)] * 2 + ["\n\n".join(["On bridges", article[1], text])]
+
+
 def runs_of(page):
     nodes = html_extraction.Nodes()
     nodes.add_page(page)
