@@ -5,13 +5,12 @@ text's word shingles; two sets agree in a position as often as they are similar.
 Sorting signatures brings those with a long common prefix together: where many
 texts are alike the neighbours share a deep prefix, elsewhere a shallow one, so
 depth adapts to each region by itself. Several orders that start at different
-positions give similar texts several chances to meet. Each signature
-proposes, in every order, its next neighbours as far as they agree with it.
+positions give similar texts several chances to meet. Neighbours that agree
+well enough belong to one family.
 
-Proposals are confirmed on the full shingle sets. Groups of thousands of copies
-have far more proposals than they need links, so each round confirms only the
-best proposal of every group formed so far, and the last one all that still lie
-between groups.
+In a family of thousands of edited copies, a text may be similar to a few of the
+others only, which need not be its neighbours. So the full shingle sets of a family are
+all compared with each other, in tiles that spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlens.llm.components import connected_components
 from basketlens.llm.storage import broadcast_if_small, scratch_tables, write_and_reread
@@ -38,8 +36,11 @@ NEIGHBOURS = 8
 MIN_AGREEMENT = 0.64
 # Rows of one task of the sorted orders.
 ROWS_PER_TASK = 50_000
-# Rounds that confirm one proposal per group before all others are confirmed.
-ROUNDS = 2
+# Sets of a family, and shingles in them, that form one block. A task compares two blocks at a time.
+BLOCK_SETS = 500
+BLOCK_SHINGLES = 500_000
+# Different shingles that are counted at a time when sets are compared.
+COLUMNS = 4096
 # Shingles hashed by all functions at a time, so that long texts need little memory.
 BLOCK = 16_384
 
@@ -102,8 +103,24 @@ def with_signatures(docs: DataFrame, id_col: str, text_col: str, shingle_words:
     return rows.select("id", F.monotonically_increasing_id().alias("row"), "text", "d.*")
 
 
+def lowest_reached(n: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the lowest one that it reaches by the edges from ``one`` to ``other``."""
+    reached = np.arange(n)
+    while True:
+        ends = reached[one], reached[other]
+        further = reached.copy()
+        for end in ends:
+            np.minimum.at(further, end, np.minimum(*ends))
+        further = further[further]
+        if (further == reached).all():
+            return reached
+        reached = further
+
+
 def propose(signatures: DataFrame) -> DataFrame:
-    """Pairs (a, b, agreement), a < b, of neighbours in the sorted orders; ``signatures`` is a written (key, signature).
+    """Pairs (a, b), a < b, that connect alike neighbours in the sorted orders; ``signatures`` is a written (key, signature).
+
+    Many alike neighbours are each paired with the smallest key among them, not with one another.
 
     The two rows at the border of neighbouring tasks don't meet. As there is one
     border in ROWS_PER_TASK rows, and each order puts it elsewhere, no pair depends on it.
@@ -123,63 +140,67 @@ def propose(signatures: DataFrame) -> DataFrame:
             # The last rows of a batch are also neighbours of the next one's first rows.
             frame = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
             kept = frame.tail(NEIGHBOURS)
-            keys, order = frame["key"].to_numpy(np.int64), frame["order"].to_numpy()
+            keys, place = np.unique(frame["key"].to_numpy(np.int64), return_inverse=True)
+            order = frame["order"].to_numpy()
             marks = np.frombuffer(b"".join(frame["label"]), ">u2").reshape(len(frame), POSITIONS)
+            one, other = [], []
             for gap in range(1, min(NEIGHBOURS, len(frame) - 1) + 1):
-                agreement = (marks[gap:] == marks[:-gap]).mean(axis=1)
-                near = (agreement >= MIN_AGREEMENT) & (order[gap:] == order[:-gap])
-                one, other = keys[gap:][near], keys[:-gap][near]
-                yield pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other), "agreement": agreement[near]})
-
-    pairs = in_order.mapInPandas(neighbours, "a long, b long, agreement double")
-    return pairs.groupBy("a", "b").agg(F.max("agreement").alias("agreement"))
-
-
-def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have ``percent`` of their union in common; ``texts`` is (key, text)."""
-
-    @F.pandas_udf(T.BooleanType())
-    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for first, second in batches:
-            verdicts = []
-            for one, other in zip(first, second, strict=True):
-                a, b = shingle_set(one, shingle_words), shingle_set(other, shingle_words)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                verdicts.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pd.Series(verdicts, dtype=bool)
-
-    pairs = broadcast_if_small(pairs)
-    one, other = (pairs.join(texts, pairs[end] == texts["key"]).select("a", "b", F.col("text").alias(end + "_text")) for end in "ab")
-    return one.join(other, ["a", "b"]).where(similar("a_text", "b_text")).select("a", "b")
-
-
-def link_sets(signatures: DataFrame, texts_of, shingle_words: int, percent: int, write) -> DataFrame:
-    """(node, root) for every set that is linked to another one; see ``connected_components``."""
-    open_pairs = write(propose(signatures), "proposals")
-    ends = open_pairs.select(F.col("a").alias("key")).union(open_pairs.select("b")).distinct()
-    texts = write(texts_of(write(ends, "ends")), "texts")
-    links = roots = None
-    for turn in range(ROUNDS + 1):
-        if turn == 0:
-            between = open_pairs.withColumns({"a_root": F.col("a"), "b_root": F.col("b")})
-        else:
-            known = broadcast_if_small(roots)
-            between = open_pairs
-            for end in "ab":
-                of_end = known.select(F.col("node").alias(end), F.col("root").alias(f"_{end}"))
-                between = between.join(of_end, end, "left").withColumn(f"{end}_root", F.coalesce(f"_{end}", end)).drop(f"_{end}")
-            between = write(between.where("a_root != b_root"), "between")
-        if turn < ROUNDS:
-            best = F.max_by(F.struct("a", "b"), F.struct("agreement", "a", "b")).alias("pair")
-            chosen = between.groupBy("a_root").agg(best).union(between.groupBy("b_root").agg(best)).select("pair.*").distinct()
-        else:
-            chosen = between.select("a", "b")
-        chosen = write(chosen, "chosen")
-        found = write(confirm(chosen, texts, shingle_words, percent), "links")
-        links = found if links is None else links.union(found)
-        roots = connected_components(links, write)
-        open_pairs = between.join(broadcast_if_small(chosen), ["a", "b"], "left_anti").select("a", "b", "agreement")
-    return roots
+                near = ((marks[gap:] == marks[:-gap]).mean(axis=1) >= MIN_AGREEMENT) & (order[gap:] == order[:-gap])
+                one.append(place[gap:][near])
+                other.append(place[:-gap][near])
+            if one:
+                reached = lowest_reached(len(keys), np.concatenate(one), np.concatenate(other))
+                moved = reached != np.arange(len(keys))
+                yield pd.DataFrame({"a": keys[reached[moved]], "b": keys[moved]})
+
+    return in_order.mapInPandas(neighbours, "a long, b long").distinct()
+
+
+def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the place of the first one that a chain of links reaches; linked sets have ``percent`` of their union in common."""
+    n = len(sets)
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of one set only add nothing to what two sets share.
+    shared = times[column] > 1
+    owner, column = np.repeat(np.arange(n), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    in_order = np.argsort(column)
+    owner, column = owner[in_order], column[in_order]
+    both = np.zeros((n, n))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + COLUMNS)))
+        marks = np.zeros((n, COLUMNS), np.float32)
+        marks[owner[part], column[part] - first] = 1
+        both += marks @ marks.T
+    return lowest_reached(n, *np.nonzero(100 * both >= percent * (sizes[:, None] + sizes - both)))
+
+
+def in_blocks(families: DataFrame, write) -> DataFrame:
+    """Add ``block`` and ``blocks``, the number of them in the family, to a written (key, family, n_shingles, ...)."""
+    needed = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = write(families.groupBy("family").agg(needed.alias("blocks")), "family-sizes")
+    return families.join(broadcast_if_small(sizes), "family").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+
+
+def compare_families(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar texts of each family; ``members`` is (key, family, block, blocks, text)."""
+
+    @F.pandas_udf("array<long>")
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shingle_set(text, shingle_words).view(np.int64) for text in texts])
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        keys, reached = tile["key"].to_numpy(np.int64), linked(list(tile["shingles"]), percent)
+        moved = reached != np.arange(len(keys))
+        return pd.DataFrame({"a": keys[moved], "b": keys[reached[moved]]})
+
+    # Every two blocks meet in one tile, in which all sets of both are compared.
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    sets = members.select("key", "family", "block", others.alias("others"), shingles("text").alias("shingles"))
+    tiles = sets.select("key", "family", "block", "shingles", F.explode("others").alias("other"))
+    tiles = tiles.select("key", "family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("other"), "shingles")
+    return tiles.groupBy("family", "one", "other").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -197,17 +218,21 @@ def near_duplicates(
     """
     rows = write_and_reread(with_signatures(docs, id_col, text_col, shingle_words), "signatures")
     sets = rows.where("set_key IS NOT NULL").groupBy(F.col("set_key").alias("key")).agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.min("row").alias("row"), F.min("signature").alias("signature")
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.min("row").alias("row"),
+        F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"),
     )
     with scratch_tables(docs.sparkSession) as write:
         sets = write(sets, "sets")
-
-        def texts_of(keys: DataFrame) -> DataFrame:
-            """The text of one row per key."""
-            chosen = write(sets.join(broadcast_if_small(keys), "key", "left_semi").select("key", "row"), "rows")
-            return rows.join(broadcast_if_small(chosen), "row").select("key", "text")
-
-        roots = link_sets(sets.select("key", "signature"), texts_of, shingle_words, percent, write)
+        families = connected_components(propose(sets.select("key", "signature")), write)
+        # The root of a family belongs to it too.
+        families = write(families.union(families.select("root", "root").distinct()), "families")
+        members = sets.join(broadcast_if_small(families), sets["key"] == families["node"]).select(
+            "key", "row", "n_shingles", F.col("root").alias("family")
+        )
+        members = write(in_blocks(write(members, "members"), write).drop("n_shingles"), "blocks")
+        texts = rows.select("row", "text").join(broadcast_if_small(members), "row")
+        links = write(compare_families(texts, shingle_words, percent), "links")
+        roots = connected_components(links, write)
         rooted = sets.join(broadcast_if_small(roots), sets["key"] == roots["node"], "left").select(
             "key", "first_id", "n", F.coalesce("root", "key").alias("root")
         )

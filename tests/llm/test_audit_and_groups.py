@@ -98,6 +98,24 @@ def test_groups_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found) and len(found) == len(rows)
 
 
+def test_copies_that_resemble_only_the_original_are_found(spark):
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(400)]
+
+    def edited():
+        # Five changed words leave 88 % of the shingles that a copy and the original have, but 78 % of those of two copies.
+        copy = original.copy()
+        for at in rng.sample(range(10, 390, 10), 5):
+            copy[at] = f"x{rng.random()}"
+        return copy
+
+    texts = [edited() for _ in range(1200)]
+    texts.insert(700, original)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = minhash_forest.near_duplicates(docs).collect()
+    assert len(found) == 1201 and {r.component_id for r in found} == {0}
+
+
 def test_groups_of_odd_tables(spark):
     schema = "doc_id long, text string"
     assert minhash_forest.near_duplicates(spark.createDataFrame([], schema)).count() == 0
