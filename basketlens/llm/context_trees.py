@@ -102,13 +102,15 @@ def sample_per_class(labelled: DataFrame, label: str, rows_per_class: int, *key:
 
 def build_tree(
     labelled: DataFrame, label: str, text: str, order: int, blend: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    max_contexts: int, max_grams: int = 200_000,
+    max_contexts: int, max_grams: int | None = 200_000,
 ) -> ContextTree:
-    """Learn a tree from a bounded table of labelled texts.
+    """Learn a tree from a table of labelled texts.
 
     Spark counts the byte sequences of ``order`` + 1 bytes; the driver gets the
     ``max_grams`` most frequent of each class at most, and keeps the
-    ``max_contexts`` most frequent contexts.
+    ``max_contexts`` most frequent contexts. With None as ``max_grams``, Spark also
+    picks the contexts and adds up what follows them, so that no occurrence is
+    left out, however large the table is.
     """
     lead = LEAD * order
 
@@ -129,42 +131,64 @@ def build_tree(
     counted = rows.mapInPandas(grams, "label string, gram long, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
     counted = write_and_reread(counted, "grams")
     classes = sorted(r[0] for r in rows.select("label").distinct().collect())
-    tables = [
-        counted.where(F.col("label") == name).orderBy(F.desc("n"), "gram").limit(max_grams).select("gram", "n").toPandas()
-        for name in classes
-    ]
-    return _tree(classes, [(t["gram"].to_numpy(np.int64), t["n"].to_numpy(np.int64)) for t in tables], order, blend, max_contexts)
-
-
-def _tree(classes, tables, order, blend, max_contexts) -> ContextTree:
-    """Bytes outside the sample share one symbol, which costs as much as naming one of them."""
+    if max_grams is None:
+        found = _followers(counted, order, max_contexts).toPandas()
+        levels = [[found[(found["back"] == back) & (found["label"] == name)] for name in classes] for back in range(order + 1)]
+    else:
+        levels = [[
+            counted.where(F.col("label") == name).orderBy(F.desc("n"), "gram").limit(max_grams).select("gram", "n").toPandas()
+            for name in classes
+        ]] * (order + 1)
+    levels = [[(t["gram"].to_numpy(np.int64), t["n"].to_numpy(np.int64)) for t in tables] for tables in levels]
+    return _tree(classes, levels, order, blend, max_contexts)
+
+
+def _followers(counted: DataFrame, order: int, max_contexts: int) -> DataFrame:
+    """(back, label, gram, n): how often each byte follows each of the most frequent contexts of ``back`` bytes."""
+    ends = [F.struct(F.lit(back).alias("back"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (back + 1)) - 1)).alias("gram")) for back in range(order + 1)]
+    grams = counted.select("label", "n", F.inline(F.array(*ends))).groupBy("back", "label", "gram").agg(F.sum("n").alias("n"))
+    grams = write_and_reread(grams.withColumn("context", F.shiftright("gram", 8)), "followers")
+    contexts = write_and_reread(grams.groupBy("back", "context").agg(F.sum("n").alias("seen")), "contexts")
+    longer = contexts.where("back > 0")
+    # A context is at least as frequent as the longer ones that end in it, so these never stay without it.
+    most = longer.orderBy(F.desc("seen")).limit(max_contexts + 1).agg(F.count("*"), F.min("seen")).first()
+    least = max(2, most[1] + 1 if most[0] > max_contexts else 0)
+    kept = contexts.where((F.col("back") == 0) | (F.col("seen") >= least))
+    return grams.join(F.broadcast(kept), ["back", "context"]).select("back", "label", "gram", "n")
+
+
+def _tree(classes, levels, order, blend, max_contexts) -> ContextTree:
+    """``levels`` holds, for each length of context, a (gram, n) per class.
+
+    Bytes that were never seen share one symbol, which costs as much as naming one of them.
+    """
     if not classes:
         return ContextTree([], order, np.zeros(256, np.int32), np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
-    used = np.unique(np.concatenate([g & 255 for g, _ in tables] + [np.array([10])]))
+    used = np.unique(np.concatenate([g & 255 for g, _ in levels[0]] + [np.array([10])]))
     symbol_of = np.zeros(256, np.int32)
     symbol_of[used] = np.arange(1, len(used) + 1)
     width, others = len(used) + 1, 256 - len(used)
 
     sizes = []
-    for back in range(1, order + 1):
+    for back, tables in enumerate(levels[1:], 1):
         context = np.concatenate([(g >> 8) & ((1 << 8 * back) - 1) for g, _ in tables])
         keys, where = np.unique(context, return_inverse=True)
         sizes.append((keys, np.bincount(where, np.concatenate([n for _, n in tables]), len(keys))))
     every = np.sort(np.concatenate([n for _, n in sizes])) if sizes else np.zeros(0)
     least = max(2, every[-max_contexts] + 1 if len(every) > max_contexts else 0)
-    levels = [np.zeros(1, np.int64)] + [keys[n >= least] for keys, n in sizes]
+    contexts = [np.zeros(1, np.int64)] + [keys[n >= least] for keys, n in sizes]
 
-    first = np.cumsum([0] + [len(x) for x in levels])
+    first = np.cumsum([0] + [len(x) for x in contexts])
     nodes = int(first[-1])
     further = np.tile(np.arange(2 * nodes, dtype=np.int32)[:, None], (1, width))
     further[:nodes] += nodes  # from here on, a context that goes no deeper stays where it is
     chances = np.empty((nodes, width, len(classes)))
-    for back, keys in enumerate(levels):
+    for back, keys in enumerate(contexts):
         own = slice(first[back], first[back + 1])
         if back:
-            up = first[back - 1] + np.searchsorted(levels[back - 1], keys & ((1 << 8 * (back - 1)) - 1))
+            up = first[back - 1] + np.searchsorted(contexts[back - 1], keys & ((1 << 8 * (back - 1)) - 1))
             further[up, symbol_of[(keys >> 8 * (back - 1)) & 255]] = np.arange(own.start, own.stop)
-        for c, (gram, n) in enumerate(tables):
+        for c, (gram, n) in enumerate(levels[back]):
             context = (gram >> 8) & ((1 << 8 * back) - 1)
             at = np.minimum(np.searchsorted(keys, context), max(len(keys) - 1, 0))
             known = keys[at] == context if len(keys) else np.zeros(len(gram), bool)

@@ -14,14 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.context_trees import ContextTree, build_tree, code_length_column, sample_per_class, smoothed
+from basketlens.llm.context_trees import ContextTree, build_tree, code_length_column, smoothed
+from basketlens.llm.storage import write_and_reread
 
 ALLOW, BLOCK = "allow", "block"
 ORDER = 5
-SAMPLE_ROWS = 20_000
 MAX_CONTEXTS = 20_000
 # Share of accepted URLs that the threshold may reject.
 MAX_FALSE_REJECTS = 0.01
+# Steps per bit in which the threshold is chosen, so that any number of URLs has few different values.
+STEPS = 10_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,19 +60,19 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.array_max(F.array(nothing, *fits))
 
 
-def learn_urls(labelled: DataFrame, url_col: str = "url", verdict_col: str = "verdict", sample_rows: int = SAMPLE_ROWS) -> UrlModel | None:
-    """Learn from about ``sample_rows`` URLs of each verdict; a quarter of them calibrates the threshold.
+def learn_urls(labelled: DataFrame, url_col: str = "url", verdict_col: str = "verdict") -> UrlModel | None:
+    """Learn from all different URLs that have a verdict; a quarter of them calibrates the threshold.
 
     Returns None unless there are URLs of both verdicts.
     """
     rows = labelled.select(F.col(url_col).alias("url"), F.col(verdict_col).alias("verdict")).where("url is not null and verdict is not null")
-    sample = sample_per_class(rows.distinct(), "verdict", sample_rows, "url")
+    rows = write_and_reread(rows.distinct(), "labelled-urls")
     quarter = F.pmod(F.xxhash64(F.lit("calibrate"), "url"), F.lit(4)) == 0
-    tree = build_tree(sample.where(~quarter), "verdict", "url", ORDER, smoothed, MAX_CONTEXTS)
+    tree = build_tree(rows.where(~quarter), "verdict", "url", ORDER, smoothed, MAX_CONTEXTS, max_grams=None)
     if tree.classes != [ALLOW, BLOCK]:
         return None
-    accepted = sample.where(quarter & (F.col("verdict") == ALLOW)).select(_difference(tree, F.col("url")).alias("d"))
-    threshold = accepted.agg(F.percentile("d", F.lit(MAX_FALSE_REJECTS))).first()[0]
+    accepted = rows.where(quarter & (F.col("verdict") == ALLOW)).select(_difference(tree, F.col("url")).alias("d"))
+    threshold = accepted.agg(F.percentile(F.floor(F.col("d") * STEPS) / STEPS, F.lit(MAX_FALSE_REJECTS))).first()[0]
     return UrlModel(tree, 0.0 if threshold is None else min(threshold, 0.0))
 
 

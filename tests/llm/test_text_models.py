@@ -89,6 +89,17 @@ def test_url_models_tell_unseen_urls_apart(spark):
     assert sum((r.kind == "good") == (r.verdict == "allow") for r in found) >= 95
 
 
+def test_url_models_count_every_url(spark):
+    rows = [(f"http://a{i}.ok/{'~' if i == 77 else i % 7}", "allow") for i in range(30_000)] + [(f"http://b{i}.no/", "block") for i in range(99)]
+    table = spark.createDataFrame(rows, "url string, verdict string")
+    tree = url_filter.learn_urls(table).tree
+    learned = table.where("verdict = 'allow' and pmod(xxhash64('calibrate', url), 4) != 0").collect()
+    seen = Counter(b for r in learned for b in r.url.encode())
+    for byte in b"a7/~":
+        chance = (seen[byte] + len(seen) / 256) / (seen.total() + len(seen))
+        assert 2.0 ** -tree.bits[tree.symbol_of[byte], 0] == pytest.approx(chance, rel=1e-4)
+
+
 def quality_by_hand(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
