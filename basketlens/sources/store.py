primary_stream_build: compute replaced years once

Symptom: every micro-batch computed the merged group sums and the rebuilt fact rows twice before they were written.
Evidence: the event log showed two equal stages before each partial write; the first one only sampled the rows to find ranges of years.
Fix: partial table writes without cluster columns deal rows by a hash of the partition column, which needs no sample; adaptive execution splits large tasks. Whole builds keep their ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2409 -> 2070 s, shuffle 0.33 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 13707 -> 8004 s, shuffle 7.94 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 19.66 -> 19.08 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 3260 -> 1742 s, shuffle 0.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -232,6 +232,7 @@ class TableStore:
         partition_by: str | None = None,
         cluster_by: tuple[str, ...] = (),
         dataset: str = ROWS,
+        sampled: bool = True,
     ) -> Staged:
         """Write ``df`` to a fresh folder; readers don't see it before ``commit``.
 
@@ -240,9 +241,15 @@ class TableStore:
         one file into one or two partition folders, instead of one small file
         into every folder, and a large partition value still spreads over
         several tasks when ``cluster_by`` splits it.
+
+        Spark finds the ranges from a sample, for which it computes ``df`` once
+        more. Without ``sampled`` rows go to tasks by a hash of the partition
+        column instead, and adaptive execution splits large tasks and joins small ones.
         """
         folder = path_join(self._dataset_dir(name, dataset), f"run={uuid.uuid4().hex}")
-        if partition_by:
+        if partition_by and not sampled:
+            df = df.hint("rebalance", F.col(partition_by))
+        elif partition_by:
             df = df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in cluster_by])
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -329,5 +336,9 @@ class TableStore:
         batch: str | None = None,
         cluster_by: tuple[str, ...] = (),
     ) -> Commit:
-        """Replace only the ``touched`` partitions; ``df`` holds exactly their new content."""
-        return self.commit(name, [self.stage(name, df, partition_by, cluster_by)], batch, touched=touched)
+        """Replace only the ``touched`` partitions; ``df`` holds exactly their new content.
+
+        ``df`` is computed once, unless ``cluster_by`` asks for ranges.
+        """
+        staged = self.stage(name, df, partition_by, cluster_by, sampled=bool(cluster_by))
+        return self.commit(name, [staged], batch, touched=touched)

@@ -47,6 +47,24 @@ def test_replace_parts_keeps_untouched_partitions(spark, scratch_dir):
     assert sorted(r.year for r in store.read("t").collect()) == [2007, 2008, 2009]
 
 
+def test_replacing_parts_computes_the_new_rows_once(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.write("t", _df(spark, [(2006, "a", 1), (2007, "b", 2)]), partition_by="year")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(v):
+        computed.add(1)
+        return v
+
+    # A repeated row, and a row whose key and value are NULL.
+    rows = [(2007, "b", 20), (2007, "b", 20), (2008, None, None)]
+    new = _df(spark, rows).withColumn("v", F.udf(counted, "long")("v"))
+    store.replace_parts("t", new, "year", [2007, 2008])
+    assert computed.value == len(rows)
+    got = [tuple(r) for r in store.read("t").collect()]
+    assert sorted(got, key=str) == sorted([(2006, "a", 1), *rows], key=str)
+
+
 def test_empty_table_keeps_its_schema(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.write("t", _df(spark, []), partition_by="year")
