payroll_stream_wage_means: check codes without shuffling the codebook

Symptom: the yearly-mean streams spent much of each micro-batch on starting tasks that had almost nothing to do.
Evidence: the event log showed the few codebook codes and the few years of a batch dealt over all shuffle partitions in every micro-batch.
Fix: a semi join checks the codes, so they need not be made distinct by a shuffle; one task puts together the years.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1712 -> 935 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3788 -> 2384 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.38 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1746 -> 999 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -9,7 +9,8 @@ limited by a file-name glob and a number of files per micro-batch).
   small and a late row still updates its group. Each micro-batch's updated
   groups are merged into a store table (only the touched year partitions
   are rewritten); the merge is tagged with the epoch, so a replayed epoch
-  after a restart is skipped.
+  after a restart is skipped. Codebooks only tell which rows count: each
+  micro-batch broadcasts their codes as they are, without a shuffle.
 * De-duplication, rejects and the macro table append to Spark's file sink,
   whose commit log makes the output exactly-once across restarts.
 * The fact table is rebuilt for the touched years from the group state
@@ -78,7 +79,8 @@ class MergeByKey:
         tag = f"{self.run}-{epoch_id}"
         batch = batch.persist()
         try:
-            years = sorted(r.year for r in batch.select("year").distinct().collect())
+            # A few years at most, so one task puts them together.
+            years = sorted(r.year for r in batch.select("year").distinct().coalesce(1).collect())
             # A first batch without rows still makes the (empty) table, so that it can be read.
             wanted = bool(years) or not self.store.exists(self.table)
             if wanted and not self.store.holds(self.table, tag):
@@ -117,8 +119,8 @@ WAGE_GROUPS = "stream_wage_groups"
 
 def price_group_stream(price: DataFrame, categories: DataFrame, params: PrimaryParams = PrimaryParams()) -> DataFrame:
     """Running exact sum and count per (food, year) of accepted price rows."""
-    known = maybe_broadcast(categories.select(F.col("code").alias("food_code")).distinct())
-    rows = primary.price_rows(price, params).join(known, "food_code")
+    known = maybe_broadcast(categories.select(F.col("code").alias("food_code")))
+    rows = primary.price_rows(price, params).join(known, "food_code", "left_semi")
     return rows.groupBy("food_code", "year").agg(
         F.count(F.lit(1)).alias("n_rows"), exact_sum("value").alias("value_sum")
     )
@@ -126,8 +128,8 @@ def price_group_stream(price: DataFrame, categories: DataFrame, params: PrimaryP
 
 def wage_group_stream(payroll: DataFrame, branches: DataFrame, params: PrimaryParams = PrimaryParams()) -> DataFrame:
     """Running exact sum and count per (year, branch) of accepted payroll rows."""
-    known = maybe_broadcast(branches.select(F.col("code").alias("branch_code")).distinct())
-    rows = primary.wage_rows(payroll, params).join(known, "branch_code")
+    known = maybe_broadcast(branches.select(F.col("code").alias("branch_code")))
+    rows = primary.wage_rows(payroll, params).join(known, "branch_code", "left_semi")
     return rows.groupBy("year", "branch_code").agg(
         F.count(F.lit(1)).alias("n_rows"), exact_sum("value").alias("value_sum")
     )
@@ -223,13 +225,13 @@ def stage_group_stream(
     params: PrimaryParams = PrimaryParams(),
 ) -> DataFrame:
     """Both streams as one running aggregate keyed by (side, code, year)."""
-    known_branch = maybe_broadcast(branches.select(F.col("code").alias("branch_code")).distinct())
-    known_food = maybe_broadcast(categories.select(F.col("code").alias("food_code")).distinct())
-    wages = primary.wage_rows(payroll, params).join(known_branch, "branch_code").select(
+    known_branch = maybe_broadcast(branches.select(F.col("code").alias("branch_code")))
+    known_food = maybe_broadcast(categories.select(F.col("code").alias("food_code")))
+    wages = primary.wage_rows(payroll, params).join(known_branch, "branch_code", "left_semi").select(
         F.lit("WAGE").alias("side"), F.col("branch_code").alias("code"), "year",
         F.col("value").cast("decimal(22,12)").alias("value"),
     )
-    prices = primary.price_rows(price, params).join(known_food, "food_code").select(
+    prices = primary.price_rows(price, params).join(known_food, "food_code", "left_semi").select(
         F.lit("PRICE").alias("side"), F.col("food_code").cast("string").alias("code"), "year",
         F.col("value").cast("decimal(22,12)").alias("value"),
     )

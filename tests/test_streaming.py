@@ -94,3 +94,22 @@ def test_primary_stream_equals_batch_build(spark, scratch_dir):
     expected = primary.build_primary(pay_all, raw.payroll_branch(), raw.payroll_unit(), price_all, raw.price_category())
     assert expected.count() > 0
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(expected))
+
+
+def test_codebooks_with_repeated_codes_are_checked_without_a_shuffle(spark):
+    frame = lambda table, rows: spark.createDataFrame(rows, RAW_SCHEMAS[table])
+    prices = frame("price", [price(1, 10.0, 111301, week(2006)), price(1, 10.0, 111301, week(2006)), price(2, 5.0, 999, week(2006))])
+    wages = frame("payroll", [wage(1, 100, 2006, branch="A "), wage(2, 200, 2006), wage(3, 300, 2006, branch="X"), wage(4, 400, 2006, branch=None)])
+    foods = frame("price_category", [(111301, "Bread", "1 kg"), (111301, "Bread", "500 g")])
+    branches = frame("payroll_branch", [("A", "Agriculture"), ("A", "Farming")])
+
+    price_groups = streams.price_group_stream(prices, foods)
+    wage_groups = streams.wage_group_stream(wages, branches)
+    stage_groups = streams.stage_group_stream(wages, prices, branches, foods)
+    for groups in (price_groups, wage_groups, stage_groups):
+        # Only the groups themselves are shuffled.
+        assert groups._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.food_code, r.year, r.n_rows, r.value_sum) for r in price_groups.collect()] == [(111301, 2006, 2, 20)]
+    assert [(r.year, r.branch_code, r.n_rows, r.value_sum) for r in wage_groups.collect()] == [(2006, "A", 2, 300)]
+    got = sorted((r.side, r.code, r.year, r.n_rows, r.value_sum) for r in stage_groups.collect())
+    assert got == [("PRICE", "111301", 2006, 2, 20), ("WAGE", "A", 2006, 2, 300)]
