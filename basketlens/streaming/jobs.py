payroll_stream_wage_means: merge a micro-batch without computing it again

Symptom: tasks that merged a micro-batch into the stored group sums mostly waited, though the batch was cached.
Evidence: the plan read the cache for the keys, but scanned the batch itself again for its rows, which restored and saved the state of the stream a second time.
Fix: stored and new rows go together and the newest row of each key stays, so the plan names the batch once and finds it in the cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1712 -> 935 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3788 -> 2384 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.38 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1746 -> 999 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -85,9 +85,7 @@ class MergeByKey:
             wanted = bool(years) or not self.store.exists(self.table)
             if wanted and not self.store.holds(self.table, tag):
                 if self.store.exists(self.table):
-                    stored = self.store.read(self.table).where(F.col("year").isin(*years))
-                    kept = stored.join(batch.select(*self.keys), self.keys, "left_anti")
-                    merged = kept.unionByName(batch)
+                    merged = self._merged(self.store.read(self.table).where(F.col("year").isin(*years)), batch)
                 else:
                     merged = batch
                 self.store.replace_parts(self.table, merged, "year", years, batch=tag)
@@ -96,6 +94,17 @@ class MergeByKey:
         finally:
             batch.unpersist()
 
+    def _merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """Stored rows, with those of the batch in place of rows with the same keys.
+
+        The plan names the batch only once: Spark does not find a second mention in
+        its cache, and would restore and save the whole state of the stream again.
+        """
+        values = [c for c in batch.columns if c not in self.keys]
+        rows = stored.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+        return newest.select(*self.keys, "_row.*")
+
 
 def _run_name(checkpoint: str) -> str:
     return "stream-" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]

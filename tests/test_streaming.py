@@ -113,3 +113,26 @@ def test_codebooks_with_repeated_codes_are_checked_without_a_shuffle(spark):
     assert [(r.year, r.branch_code, r.n_rows, r.value_sum) for r in wage_groups.collect()] == [(2006, "A", 2, 300)]
     got = sorted((r.side, r.code, r.year, r.n_rows, r.value_sum) for r in stage_groups.collect())
     assert got == [("PRICE", "111301", 2006, 2, 20), ("WAGE", "A", 2006, 2, 300)]
+
+
+def test_each_micro_batch_is_computed_once(spark, scratch_dir):
+    foods = _codebooks(spark, scratch_dir).price_category()
+    src = os.path.join(scratch_dir, "src")
+    for rows in (FIRST, SECOND, LATE):
+        _arrive(spark, src, rows)
+    plans = []
+
+    class WatchedStore(TableStore):
+        def replace_parts(self, name, df, *args, **kwargs):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().replace_parts(name, df, *args, **kwargs)
+
+    store = WatchedStore(spark, os.path.join(scratch_dir, "store"))
+    stream = streams.read_stream(spark, src, "price", max_files_per_trigger=1)
+    streams.maintain_price_means(stream, foods, store, os.path.join(scratch_dir, "ck"))
+    assert len(plans) == 3
+    for plan in plans:
+        # The rows of the micro-batch come from the cache wherever the plan needs them.
+        assert plan.count("Scan ExistingRDD") == plan.count("InMemoryRelation") == 1
+    got = sorted((r.food_code, r.year, r.n_rows, r.value_sum) for r in store.read(streams.PRICE_GROUPS).collect())
+    assert got == [(111301, 2006, 6, 91), (114201, 2007, 5, 131)]
